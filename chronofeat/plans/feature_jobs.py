@@ -194,3 +194,104 @@ def run_feature_job(
     finally:
         rows.unpersist()
     return RunResult(history_path, view, as_date(start_date), as_date(end_date), rows)
+
+
+# ---------------------------------------------------------------- entry points
+# Each takes (spark, tables_dir) plus the run parameters and returns the rows
+# the job stored, read back from the store.
+
+FEATURE_END_DATE = dt.date(2025, 1, 31)
+
+
+def _run_and_read(spark, raw, feature_set, end_date, start_date, label, anchor_keys=None) -> DataFrame:
+    from chronofeat.session import fresh_folder
+
+    store = fresh_folder(spark, label)
+    run_feature_job(raw, feature_set, store, end_date, start_date, anchor_keys)
+    return spark.read.parquet(store)
+
+
+def user_orders_feature_job(
+    spark: SparkSession, tables_dir: str, end_date=FEATURE_END_DATE, start_date=None
+) -> DataFrame:
+    """Build user_orders for [start_date, end_date] into a fresh store; return the stored rows."""
+    from chronofeat.sources.tables import load_table
+
+    raw = load_table(spark, tables_dir, "order_events")
+    return _run_and_read(spark, raw, USER_ORDERS, end_date, start_date, "user_orders")
+
+
+def user_chargebacks_feature_job(
+    spark: SparkSession, tables_dir: str, end_date=FEATURE_END_DATE, start_date=None
+) -> DataFrame:
+    """Build user_chargebacks for [start_date, end_date] into a fresh store; return the stored rows."""
+    from chronofeat.sources.tables import load_table
+
+    raw = load_table(spark, tables_dir, "order_events")
+    return _run_and_read(spark, raw, USER_CHARGEBACKS, end_date, start_date, "user_chargebacks")
+
+
+def user_order_counts_custom_windows(
+    spark: SparkSession, tables_dir: str, windows=(1, 14, 90), end_date=FEATURE_END_DATE, start_date=None
+) -> DataFrame:
+    """user_orders with caller-chosen windows (default 1, 14 and 90 days)."""
+    from chronofeat.sources.tables import load_table
+
+    raw = load_table(spark, tables_dir, "order_events")
+    fs = USER_ORDERS.with_windows(windows)
+    return build_history(raw, fs, end_date, start_date).select("cpf", "timestamp", *fs.feature_columns)
+
+
+def user_order_amount_rolling_stats(
+    spark: SparkSession, tables_dir: str, end_date=FEATURE_END_DATE, start_date=None
+) -> DataFrame:
+    """Rolling sum, min, max and mean order amount over 3, 7 and 30 days; stored by day."""
+    from chronofeat.sources.tables import load_table
+
+    raw = load_table(spark, tables_dir, "order_events")
+    stored = _run_and_read(spark, raw, USER_ORDER_AMOUNTS, end_date, start_date, "user_order_amounts")
+    return stored.select("cpf", "timestamp", *USER_ORDER_AMOUNTS.feature_columns)
+
+
+def _current_version_events(kind: str):
+    from chronofeat.plans.orders import current_version
+
+    base = order_placed_events if kind == "order" else chargeback_events
+
+    def events(raw: DataFrame) -> DataFrame:
+        return base(current_version(raw))
+
+    return events
+
+
+def user_orders_features_deduplicated(
+    spark: SparkSession, tables_dir: str, end_date=FEATURE_END_DATE, start_date=None
+) -> DataFrame:
+    """user_orders counting each order once: events are the current versions."""
+    from chronofeat.sources.tables import load_table
+
+    raw = load_table(spark, tables_dir, "order_events")
+    fs = USER_ORDERS.with_events(_current_version_events("order"))
+    return build_history(raw, fs, end_date, start_date)
+
+
+def user_chargebacks_features_deduplicated(
+    spark: SparkSession, tables_dir: str, end_date=FEATURE_END_DATE, start_date=None
+) -> DataFrame:
+    """user_chargebacks counting each charged-back order once, by its latest version."""
+    from chronofeat.sources.tables import load_table
+
+    raw = load_table(spark, tables_dir, "order_events")
+    fs = USER_CHARGEBACKS.with_events(_current_version_events("chargeback"))
+    return build_history(raw, fs, end_date, start_date)
+
+
+def user_order_counts_registry_anchors(
+    spark: SparkSession, tables_dir: str, end_date=FEATURE_END_DATE, start_date=None
+) -> DataFrame:
+    """user_orders with an anchor state for every registered user too (explicit zeros)."""
+    from chronofeat.sources.tables import load_table
+
+    raw = load_table(spark, tables_dir, "order_events")
+    registry = load_table(spark, tables_dir, "user_registry").select("cpf")
+    return _run_and_read(spark, raw, USER_ORDERS, end_date, start_date, "user_orders_anchored", registry)
