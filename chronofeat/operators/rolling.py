@@ -98,7 +98,7 @@ def _window_value(agg: RollingAggregate, specs, frame) -> Column:
     else:
         s = F.sum(part("sum")).over(frame)
         n = F.sum(part("count")).over(frame)
-        value = F.when(n > 0, (s / n).cast("double"))
+        value = F.when(n > 0, s.cast("double") / n.cast("double"))
     if agg.dtype is not None:
         value = value.cast(agg.dtype)
     return value
