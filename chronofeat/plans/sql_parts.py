@@ -82,15 +82,18 @@ def rolling_history_sql(
     events_sql: str,
     aggregates: list[tuple[str, str, str | None, str]],
     windows: tuple[int, ...],
-    start_day: int | None,
+    start_day: int | str | None,
     end_day: int,
     extra_keys_sql: str | None = None,
     with_partitions: bool = True,
+    compact: bool = True,
 ) -> str:
     """Dense reference for a change-only rolling history.
 
     ``events_sql`` yields (cpf, t) with t a naive UTC timestamp, plus any input
     columns; ``aggregates`` are (feature, function, column, sql type).
+    ``start_day`` is a day number, a SQL expression, or None for the earliest
+    event day. With ``compact=False`` every key x day row is returned.
     Builds every key x day of the run, evaluates each window with a range
     join, and keeps the first day and days that differ from the previous day.
     """
@@ -140,7 +143,7 @@ vals AS (
 marked AS (SELECT *, ({changed}) AS changed FROM vals)
 SELECT cpf, {midnight('t')} AS "timestamp", {', '.join(names)}{parts}
 FROM marked CROSS JOIN bounds
-WHERE t = bounds.s OR changed"""
+WHERE {"t = bounds.s OR changed" if compact else "TRUE"}"""
 
 
 def order_events_sql(source: str = "order_events") -> str:
