@@ -89,3 +89,8 @@ SELECT order_id, CAST(lt AS DATE) AS local_date, CAST(hour(lt) AS INTEGER) AS lo
 FROM o"""
 
 del AMOUNT_SHAPE, TIME_SHAPE
+
+LATE_ROWS_SQL = f"""SELECT order_id, order_timestamp, cpf, chargeback_timestamp, amount, received_at,
+  CAST(floor((epoch_us(received_at) - epoch_us({OT})) / 1000000) AS BIGINT) AS delay_seconds
+FROM order_events
+WHERE {OT} IS NOT NULL AND received_at > {OT} + INTERVAL 72 HOUR"""
