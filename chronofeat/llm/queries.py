@@ -11,11 +11,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chronofeat.llm.exact_dedup import mark_duplicates
+from chronofeat.llm.language_id import identify_languages, train_language_model
 from chronofeat.llm.license_scan import scan_licenses
 from chronofeat.llm.mixing import mix_sources
 from chronofeat.llm.packing import pack_documents
+from chronofeat.llm.page_text import extract_text
 from chronofeat.llm.token_shards import read_token_shards, write_token_shards
 from chronofeat.llm.tokens import read_tokenizer
+from chronofeat.llm.vector_links import link_vectors
 from chronofeat.sources.tables import load_table
 
 SOURCE_WEIGHTS = [5.0, 2.0, 1.0]
@@ -27,6 +30,19 @@ def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
     return mix_sources(docs, SOURCE_WEIGHTS).select("doc_id", "source", "size", "source_size", "target", "taken")
 
 
+def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Language of each document, learned from three quarters of the labelled ones.
+
+    A document is held out of training when the CRC-32 of its id leaves 2 when
+    divided by 4.
+    """
+    docs = load_table(spark, tables_dir, "documents").select("doc_id", "text", "lang")
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2, F.lit(False))
+    docs = docs.withColumn("held_out", held_out)
+    net = train_language_model(docs.where(~F.col("held_out") & F.col("doc_id").isNotNull()))
+    return identify_languages(docs.drop("lang"), net).drop("text")
+
+
 def document_token_shards(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write all documents as token shards and read each document back from them."""
     manifest = write_token_shards(load_table(spark, tables_dir, "documents"), read_tokenizer())
@@ -47,3 +63,13 @@ def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
 def license_mentions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Licences that each document names."""
     return scan_licenses(load_table(spark, tables_dir, "documents"))
+
+
+def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Main text of each web page."""
+    return extract_text(load_table(spark, tables_dir, "pages").select("page_id", "url", "html"))
+
+
+def near_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Links among embeddings of the same label with a cosine of 0.93 or more."""
+    return link_vectors(load_table(spark, tables_dir, "embeddings"))
