@@ -16,6 +16,7 @@ from chronofeat.llm.license_scan import scan_licenses
 from chronofeat.llm.mixing import mix_sources
 from chronofeat.llm.packing import pack_documents
 from chronofeat.llm.page_text import extract_text
+from chronofeat.llm.shingle_join import link_documents
 from chronofeat.llm.token_shards import read_token_shards, write_token_shards
 from chronofeat.llm.tokens import read_tokenizer
 from chronofeat.llm.vector_links import link_vectors
@@ -73,3 +74,8 @@ def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
 def near_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Links among embeddings of the same label with a cosine of 0.93 or more."""
     return link_vectors(load_table(spark, tables_dir, "embeddings"))
+
+
+def near_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Groups of documents that share most of their five-word shingles."""
+    return link_documents(load_table(spark, tables_dir, "documents"))
