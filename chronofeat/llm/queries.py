@@ -16,6 +16,7 @@ from chronofeat.llm.license_scan import scan_licenses
 from chronofeat.llm.mixing import mix_sources
 from chronofeat.llm.packing import pack_documents
 from chronofeat.llm.page_text import extract_text
+from chronofeat.llm.passages import find_repeated_passages
 from chronofeat.llm.shingle_join import link_documents
 from chronofeat.llm.token_shards import read_token_shards, write_token_shards
 from chronofeat.llm.tokens import read_tokenizer
@@ -79,3 +80,10 @@ def near_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
 def near_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Groups of documents that share most of their five-word shingles."""
     return link_documents(load_table(spark, tables_dir, "documents"))
+
+
+def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many words of each document repeat a passage of an earlier one, and a digest of the rest."""
+    found = find_repeated_passages(load_table(spark, tables_dir, "documents"))
+    n_removed = F.aggregate("removed", F.lit(0).cast("long"), lambda total, span: total + span["end"] - span["first"])
+    return found.select("doc_id", "n_words", n_removed.alias("n_removed"), "kept_sha256")
