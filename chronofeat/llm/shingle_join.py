@@ -37,6 +37,8 @@ from chronofeat.llm.textbytes import LOWER, Words, mixed, run_hashes, slices, te
 SHINGLE = 5
 # Sets link when 9 * common >= 4 * (size + size), which is a Jaccard similarity of 0.8.
 BITMAP_WORDS = 8
+#: Buckets that each set remembers, to tell whether a pair has met before.
+LOWEST = 12
 #: Cost of a signature that holds fewer than two shingles, in ordinary signatures.
 WEAK = 20.0
 
@@ -265,13 +267,16 @@ def _linked(docs: DataFrame) -> DataFrame:
     around = shared.join(parts, "node", "left").withColumn("component", F.coalesce("component", "node"))
     split = around.groupBy("signature").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
     open_ = around.where("node <> pivot").distinct().join(split.select("signature"), "signature")
-    about = texts.select("node", F.struct("size", "bitmap").alias("about"))
+    # Most pairs meet in many buckets. Each set carries its lowest few, so that a pair counts once.
+    lowest = open_.groupBy("node").agg(F.slice(F.array_sort(F.collect_set("signature")), 1, LOWEST).alias("lowest"))
+    about = texts.join(lowest, "node").select("node", F.struct("size", "bitmap", "lowest").alias("about"))
     sides = open_.join(about, "node").select("signature", "node", "component", "about")
+    met_before = F.array_min(F.array_intersect("x.about.lowest", "y.about.lowest")) < F.col("signature")
     pairs = (
         sides.alias("x")
         .join(sides.alias("y"), "signature")
         .where("x.node < y.node and x.component <> y.component")
-        .where(_few_differences(F.col("x.about"), F.col("y.about")))
+        .where(_few_differences(F.col("x.about"), F.col("y.about")) & ~F.coalesce(met_before, F.lit(False)))
         .select(F.col("x.node").alias("a"), F.col("y.node").alias("b"))
         .distinct()
     )
