@@ -11,10 +11,10 @@ from pyspark.sql import functions as F
 
 # The only accepted time layout: 'yyyy-MM-dd HH:mm:ss', read as UTC.
 TIMESTAMP_PATTERN = "yyyy-MM-dd HH:mm:ss"
-TIMESTAMP_SHAPE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"
+TIMESTAMP_SHAPE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z"
 
 # A plain amount: optional '-', digits, optional '.' with one or two digits.
-AMOUNT_SHAPE = r"^-?[0-9]+(\.[0-9]{1,2})?$"
+AMOUNT_SHAPE = r"^-?[0-9]+(\.[0-9]{1,2})?\z"
 AMOUNT_TYPE = "decimal(12,2)"
 
 SECONDS_PER_DAY = 86400

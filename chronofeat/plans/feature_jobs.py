@@ -156,7 +156,14 @@ def _empty_raw(spark: SparkSession) -> DataFrame:
 def latest_state(history: DataFrame, feature_set: RollingFeatureSet) -> DataFrame:
     """Latest row per key, with its own timestamp (the online view of a run)."""
     cols = [*feature_set.keys, "timestamp", *feature_set.feature_columns]
-    return latest_per_key(history.select(*cols), list(feature_set.keys), "timestamp")
+    # Ties go to the state with the larger longest-window value, then the next shorter one.
+    priority = list(reversed(feature_set.feature_columns))
+    return latest_per_key(history.select(*cols), list(feature_set.keys), "timestamp", priority)
+
+
+def publish_latest(spark: SparkSession, history_path: str, feature_set: RollingFeatureSet) -> str:
+    """Publish a store's latest row per key as ``online_feature_store__<name>``."""
+    return publish_online_view(latest_state(spark.read.parquet(history_path), feature_set), feature_set.name)
 
 
 @dataclass
@@ -187,10 +194,7 @@ def run_feature_job(
     rows = build_history(raw, feature_set, end_date, start_date, anchor_keys).persist()
     try:
         write_history(rows, history_path, list(feature_set.keys))
-        view = publish_online_view(
-            latest_state(raw.sparkSession.read.parquet(history_path), feature_set),
-            feature_set.name,
-        )
+        view = publish_latest(raw.sparkSession, history_path, feature_set)
     finally:
         rows.unpersist()
     return RunResult(history_path, view, as_date(start_date), as_date(end_date), rows)

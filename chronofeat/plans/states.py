@@ -297,7 +297,12 @@ def history_quality_audit(histories: dict[str, tuple[DataFrame, list[str]]]) ->
         for x in counts:
             any_null = any_null | F.col(x).isNull()
         disordered = ~any_null & ~((c3 <= c7) & (c7 <= c30))
-        mismatch = F.to_date("timestamp") != F.make_date("year", "month", "day")
+        # Compared part by part: the folders may name a day that does not exist.
+        mismatch = (
+            (F.year("timestamp") != F.col("year"))
+            | (F.month("timestamp") != F.col("month"))
+            | (F.dayofmonth("timestamp") != F.col("day"))
+        )
         distinct_rows = h.groupBy(*h.columns).agg(
             F.count(F.lit(1)).alias("_n")
         )

@@ -3,8 +3,7 @@
 A store is Parquet partitioned by year/month/day. Runs write with dynamic
 partition overwrite, so each run replaces exactly the day partitions it writes
 and leaves every other day alone; a rerun of the same dates is idempotent.
-Reruns that must *empty* days inside their range write a new version of the
-store instead of deleting old files.
+Reruns and repairs also empty the days of their range that no longer have rows.
 """
 
 from __future__ import annotations
@@ -18,9 +17,10 @@ from chronofeat.plans.feature_jobs import (
     RollingFeatureSet,
     as_date,
     build_history,
+    publish_latest,
     run_feature_job,
 )
-from chronofeat.sinks.history_writer import write_history, write_history_version
+from chronofeat.sinks.history_writer import replace_days
 from chronofeat.sources.history import PARTITION_COLUMNS, partition_range_filter
 
 
@@ -85,23 +85,19 @@ def catch_up(
     """One daily run per missing day after the store's newest day through
     ``end_date``, in order, each partition written as its run finishes.
 
-    The first missing day is read from the store before every run, so a
-    stopped catch-up resumes where it left off. Returns the rows added.
+    A stopped catch-up resumes where it left off. Days without any event are run
+    too and add no rows. An empty store gets the last day alone. Returns the
+    rows added.
     """
-    spark = raw.sparkSession
-    end_date = as_date(end_date)
-    first_missing = None
-    while True:
-        latest = latest_stored_day(spark, store)
-        day = end_date if latest is None else latest + dt.timedelta(days=1)
-        if day > end_date:
-            break
-        if first_missing is None:
-            first_missing = day
+    spark, end = raw.sparkSession, as_date(end_date)
+    latest = latest_stored_day(spark, store)
+    first = end if latest is None else latest + dt.timedelta(days=1)
+    for n in range((end - first).days + 1):
+        day = first + dt.timedelta(days=n)
         run_feature_job(raw, feature_set, store, day, day)
-    if first_missing is None:
+    if first > end:
         return spark.read.parquet(store).limit(0)
-    return spark.read.parquet(store).where(partition_range_filter(first_missing, end_date))
+    return spark.read.parquet(store).where(partition_range_filter(first, end))
 
 
 def _day_in_range(start: dt.date, end: dt.date):
@@ -111,19 +107,24 @@ def _day_in_range(start: dt.date, end: dt.date):
 def rerun_replace_range(
     raw: DataFrame,
     feature_set: RollingFeatureSet,
-    stored: DataFrame,
+    store: str,
     start_date: dt.date | str,
     end_date: dt.date | str,
-    new_version: str,
 ) -> DataFrame:
-    """Rerun [start_date, end_date] so every day in the range holds exactly the
-    new run's rows: stored rows outside the range are kept as stored, days the
-    run does not write end empty. Written as a new version of the store."""
+    """Rerun [start_date, end_date] in place so that every day of the range holds
+    exactly the new run's rows; days the run does not write become empty, and
+    days outside the range keep their files. Publishes the online view and
+    returns the store."""
     start, end = as_date(start_date), as_date(end_date)
-    run = build_history(raw, feature_set, end, start)
-    kept = stored.where(~_day_in_range(start, end)).select(*run.columns)
-    write_history_version(kept.unionByName(run), new_version, list(feature_set.keys))
-    return raw.sparkSession.read.parquet(new_version)
+    spark = raw.sparkSession
+    held = spark.read.parquet(store).where(partition_range_filter(start, end)).select(*PARTITION_COLUMNS).distinct()
+    run = build_history(raw, feature_set, end, start).persist()
+    try:
+        replace_days(run, store, [dt.date(*row) for row in held.collect()], list(feature_set.keys))
+    finally:
+        run.unpersist()
+    publish_latest(spark, store, feature_set)
+    return spark.read.parquet(store)
 
 
 def reconcile(
@@ -185,17 +186,19 @@ def late_event_repair(
     store: str | None = None,
 ) -> DataFrame:
     """Which stored states change once rows that arrived after ``cutoff`` are
-    included. With ``store`` the changed days are rewritten there (dynamic
-    overwrite with the new rows of exactly those days)."""
+    included. With ``store`` the changed days are rewritten there with exactly
+    their new rows, none if the day has lost them all, and the online view is
+    published again."""
     start, end = as_date(start_date), as_date(end_date)
     old = build_history(raw.where(F.col("received_at") <= F.lit(cutoff)), feature_set, end, start)
     new = build_history(raw, feature_set, end, start)
     diff = history_diff(old, new)
     if store is not None:
-        diff = diff.persist()
-        changed_days = diff.select(*PARTITION_COLUMNS).distinct()
+        changed_days = diff.select(*PARTITION_COLUMNS).distinct().persist()
         repaired = new.join(changed_days, on=PARTITION_COLUMNS, how="left_semi")
-        write_history(repaired, store, list(feature_set.keys))
+        replace_days(repaired, store, [dt.date(*row) for row in changed_days.collect()], list(feature_set.keys))
+        changed_days.unpersist()
+        publish_latest(raw.sparkSession, store, feature_set)
     return diff
 
 

@@ -40,3 +40,9 @@ def shared_root(spark: SparkSession) -> str:
 def fresh_folder(spark: SparkSession, label: str) -> str:
     """A new, unique folder name under the shared root for one run's output."""
     return f"{shared_root(spark)}/chronofeat/{label}-{uuid.uuid4().hex[:12]}"
+
+
+def folder_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a folder exists in the storage that its address names."""
+    place = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return place.getFileSystem(spark._jsc.hadoopConfiguration()).exists(place)

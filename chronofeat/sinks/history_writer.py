@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import datetime as dt
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame
 
 PARTITION_COLUMNS = ["year", "month", "day"]
@@ -29,9 +32,23 @@ def write_history(df: DataFrame, path: str, keys: list[str] | None = None) -> No
     )
 
 
+def replace_days(df: DataFrame, path: str, days: Iterable[dt.date], keys: list[str] | None = None) -> None:
+    """Make each of ``days`` hold exactly the rows that ``df`` has for it.
+
+    Days without rows are overwritten with an empty file, so readers find the
+    folder but no rows. Other days keep their files. ``df`` is read twice.
+    """
+    write_history(df, path, keys)
+    filled = {tuple(row) for row in df.select(*PARTITION_COLUMNS).distinct().collect()}  # one row for each day
+    plain = df.drop(*PARTITION_COLUMNS)
+    nothing = df.sparkSession.createDataFrame([], plain.schema)
+    for day in days:
+        if (day.year, day.month, day.day) not in filled:
+            nothing.write.mode("overwrite").parquet(f"{path}/year={day.year}/month={day.month}/day={day.day}")
+
+
 def write_history_version(df: DataFrame, path: str, keys: list[str] | None = None) -> None:
-    """Write a complete new version of a store to a new folder (used when partitions
-    must disappear, e.g. a rerun that no longer produces some days)."""
+    """Write a complete store to a new folder."""
     (
         _layout(df, keys or ["cpf"])
         .write.mode("errorifexists")

@@ -15,21 +15,17 @@ def read_history(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
-def partition_date() -> Column:
-    """The calendar date named by the partition columns."""
-    return F.make_date("year", "month", "day")
-
-
 def partition_range_filter(start: dt.date, end: dt.date) -> Column:
-    """Rows whose (year, month, day) form a date in [start, end].
+    """Rows whose (year, month, day) lie in [start, end].
 
     The coarse ``year`` bounds are simple comparisons that Parquet can push
-    down; the exact date test runs on the partition columns, so a partitioned
-    folder is pruned to the days of the range.
+    down; the exact test runs on the partition columns, so a partitioned folder
+    is pruned to the days of the range. Days are compared as numbers, so a
+    folder named for a day that does not exist does no harm.
     """
     coarse = F.col("year").between(start.year, end.year)
-    exact = partition_date().between(F.lit(start), F.lit(end))
-    return coarse & exact
+    low, high = (day.year * 10000 + day.month * 100 + day.day for day in (start, end))
+    return coarse & (F.col("year") * 10000 + F.col("month") * 100 + F.col("day")).between(low, high)
 
 
 def read_history_range(

@@ -31,7 +31,7 @@ def data_dir():
     return os.environ["TEST_DATA_DIR"]
 
 
-# A nine-order example export: three users, three chargebacks (made up for the tests).
+# The published sample export of nine orders that FIXTURES.md lists: three users, three chargebacks.
 FIXTURE_ORDERS = [
     ("a", "2018-05-12 00:00:01", "x", None),
     ("b", "2020-04-12 10:00:00", "y", None),
