@@ -91,8 +91,8 @@ def scores(counts: dict[tuple[str, bool], int]) -> dict[str, float]:
         if kind.startswith("in "):
             out[kind] = max(share, 1e-6)
         else:
-            # Tags found inside cost little; those only found outside outweigh any number of words.
-            out[kind] = -0.01 if share > 0.5 else -10.0 if inside else -1e6 * log(2 + outside)
+            # Tags found inside cost a few words at most; those only found outside outweigh any number.
+            out[kind] = min(-0.01, log(share) / 2) if inside else -1e6
     return out
 
 

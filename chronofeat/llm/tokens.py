@@ -6,6 +6,7 @@ import json
 import os
 from array import array
 from functools import lru_cache
+from operator import attrgetter
 
 import numpy as np
 import regex
@@ -14,11 +15,12 @@ from tokenizers import Tokenizer
 BYTE_BPE_FILE = "byte_bpe_50k.json"
 #: The split that byte-level BPE makes before it merges.
 SPLIT = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
+_id_of = attrgetter("id")
 #: Byte-level vocabularies write bytes that have no visible character as U+0100 and on.
 _VISIBLE = {*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)}
 _SHOWN_BYTES = {byte: 0x100 + n for n, byte in enumerate(b for b in range(256) if b not in _VISIBLE)}
 #: Words whose ids a Python worker remembers at most; then it starts anew.
-REMEMBERED_WORDS = 400_000
+REMEMBERED_WORDS = 700_000
 
 
 def read_tokenizer(path: str | None = None) -> str:
@@ -43,8 +45,11 @@ class _Pieces(dict):
         return ids
 
     def fresh(self, piece: str) -> bytes:
-        shown = piece.encode().decode("latin-1").translate(_SHOWN_BYTES)
-        return array("I", [token.id for token in self.model.tokenize(shown)]).tobytes()
+        if piece.isascii() and piece[1:].isalpha():
+            shown = piece.replace(" ", "Ġ")
+        else:
+            shown = piece.encode().decode("latin-1").translate(_SHOWN_BYTES)
+        return array("I", map(_id_of, self.model.tokenize(shown))).tobytes()
 
 
 class _Words(dict):
@@ -57,6 +62,8 @@ class _Words(dict):
     def __missing__(self, word: str) -> bytes:
         if word.isalpha():
             ids = self.pieces.fresh(" " + word)
+        elif word[-1:] in (",", ".") and word[:-1].isalpha():
+            ids = self[word[:-1]] + self.pieces[word[-1]]
         else:
             first, *rest = SPLIT.findall(" " + word)
             ids = (self[first[1:]] if first[1:].isalpha() else self.pieces[first]) + b"".join(map(self.pieces.__getitem__, rest))
