@@ -57,7 +57,8 @@ def read_page(page: str) -> Iterator[tuple[str, str, str, bool]]:
         if not match["close"]:
             if not match["rest"].endswith("/"):
                 open_.append(name)
-                hidden = name in ASIDE_ELEMENTS or (name not in ("html", "body", *MARKED) and ASIDE_WORDS.search(match["rest"]))
+                # A header within the main text holds its title; any other one is the site's.
+                hidden = name in ASIDE_ELEMENTS or (name == "header" and not set(MARKED) & set(open_)) or (name not in ("html", "body", *MARKED) and ASIDE_WORDS.search(match["rest"]))
                 aside = aside or (len(open_) if hidden else 0)
         elif name in open_:
             while open_.pop() != name:
