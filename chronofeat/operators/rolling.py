@@ -177,13 +177,27 @@ def rolling_history(
     some value differs from the day before. Output columns: keys, timestamp
     (UTC midnight), the features window-major, year, month, day.
     """
+    partials = daily_partials(events, keys, time_col, aggs, start_day - max(windows), end_day - 1)
+    return history_of_partials(partials, keys, aggs, windows, start_day, end_day, anchor_keys)
+
+
+def history_of_partials(
+    partials: DataFrame,
+    keys: Sequence[str],
+    aggs: Sequence[RollingAggregate],
+    windows: Sequence[int],
+    start_day: int,
+    end_day: int,
+    anchor_keys: DataFrame | None = None,
+) -> DataFrame:
+    """``rolling_history`` from daily partials; a key and day may have several.
+
+    Partials whose ``d`` is NULL only prove that the key exists.
+    """
     if end_day < start_day:
         raise ValueError("end_day is before start_day")
     windows = list(windows)
     specs = _partial_specs(aggs)
-    partials = daily_partials(
-        events, keys, time_col, aggs, start_day - max(windows), end_day - 1
-    )
     names = list(specs)
     data_entry = F.struct(
         (F.col("d") + 1).cast("int").alias("p"),
