@@ -82,6 +82,21 @@ SELECT order_id, cpf, order_time,
     AS seconds_since_prev
 FROM o WINDOW w AS (PARTITION BY cpf ORDER BY order_time, order_id ROWS BETWEEN 5 PRECEDING AND 1 PRECEDING)"""
 
+ORDER_VELOCITY_SQL = f"""WITH {CURRENT_VERSION_CTE},
+o AS (SELECT order_id, cpf, {OT} AS t, {parse_amount('amount')} AS amt
+      FROM current_version WHERE cpf IS NOT NULL AND {OT} IS NOT NULL),
+p AS (SELECT a.order_id, a.cpf, a.t AS order_time, b.order_id AS earlier, b.amt, epoch(a.t) - epoch(b.t) AS ago
+      FROM o a LEFT JOIN o b ON b.cpf = a.cpf AND b.t BETWEEN a.t - INTERVAL 24 HOUR AND a.t
+        AND (b.t < a.t OR b.order_id < a.order_id))
+SELECT order_id, cpf, order_time,
+  CAST(count(earlier) FILTER (ago <= 600) AS INTEGER) AS orders_10m,
+  CAST(coalesce(sum(amt) FILTER (ago <= 600), 0) AS DECIMAL(22,2)) AS amount_10m,
+  CAST(count(earlier) FILTER (ago <= 3600) AS INTEGER) AS orders_1h,
+  CAST(coalesce(sum(amt) FILTER (ago <= 3600), 0) AS DECIMAL(22,2)) AS amount_1h,
+  CAST(count(earlier) AS INTEGER) AS orders_24h,
+  CAST(coalesce(sum(amt), 0) AS DECIMAL(22,2)) AS amount_24h
+FROM p GROUP BY ALL"""
+
 LOCAL_CALENDAR_SQL = f"""WITH {CURRENT_VERSION_CTE},
 o AS (SELECT order_id, timezone('America/Sao_Paulo', {OT}) AS lt FROM current_version WHERE {OT} IS NOT NULL)
 SELECT order_id, CAST(lt AS DATE) AS local_date, CAST(hour(lt) AS INTEGER) AS local_hour,
