@@ -60,7 +60,7 @@ def train_and_score(
     train = rows.where(day < F.lit(train_before))
     test = rows.where(day.between(F.lit(train_before), F.lit(score_until)))
     model = train_chargeback_model(train)
-    model.write().overwrite().save(model_path)
+    model.save(model_path)
     scored = score(model, labelled(test), ["order_id", "label"])
     auc = BinaryClassificationEvaluator(rawPredictionCol="score", labelCol="label").evaluate(scored)
     return scored.select("order_id", "score"), auc
@@ -75,24 +75,31 @@ def score_serving_snapshot(snapshot: DataFrame, model_path: str) -> DataFrame:
 # ---------------------------------------------------------------- entry points
 
 
+MODELS = "models/chargeback"
+METRICS = "metrics"  # written last
+
+
 def chargeback_model_training(spark, tables_dir: str) -> DataFrame:
-    """Train on orders before 2024-07-01, save the model next to its held-out ROC
-    area, and return the scores of orders from 2024-07-01 to 2024-09-30."""
-    from chronofeat.session import fresh_folder
+    """Train on orders before 2024-07-01, save the model as a new version next to its
+    held-out ROC area, and return the scores of orders from 2024-07-01 to 2024-09-30."""
+    from chronofeat.session import lasting_folder
+    from chronofeat.sinks.versions import new_version
     from chronofeat.sources.tables import load_table
 
-    root = fresh_folder(spark, "chargeback_model")
-    scores, auc = train_and_score(load_table(spark, tables_dir, "order_events"), f"{root}/model")
-    spark.createDataFrame([(float(auc),)], "held_out_roc_auc double").write.json(f"{root}/metrics")
+    folder = new_version(spark, lasting_folder(spark, MODELS))
+    scores, auc = train_and_score(load_table(spark, tables_dir, "order_events"), f"{folder}/model")
+    spark.createDataFrame([(float(auc),)], "held_out_roc_auc double").write.json(f"{folder}/{METRICS}")
     return scores
 
 
 def chargeback_scoring_serving(spark, tables_dir: str) -> DataFrame:
-    """Train the chargeback model, then score every active user's serving snapshot."""
+    """Score every active user's serving snapshot with the newest saved model; the
+    first run trains one if there is none."""
     from chronofeat.plans.states import serving_snapshot_job
-    from chronofeat.session import fresh_folder
-    from chronofeat.sources.tables import load_table
+    from chronofeat.session import lasting_folder
+    from chronofeat.sinks.versions import newest_version
 
-    root = fresh_folder(spark, "chargeback_model")
-    train_and_score(load_table(spark, tables_dir, "order_events"), f"{root}/model")
-    return score_serving_snapshot(serving_snapshot_job(spark, tables_dir), f"{root}/model")
+    root, finished = lasting_folder(spark, MODELS), f"{METRICS}/_SUCCESS"
+    if newest_version(spark, root, finished) is None:
+        chargeback_model_training(spark, tables_dir)
+    return score_serving_snapshot(serving_snapshot_job(spark, tables_dir), f"{newest_version(spark, root, finished)}/model")

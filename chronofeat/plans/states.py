@@ -436,16 +436,14 @@ def online_vs_history_drift(spark, tables_dir: str) -> DataFrame:
 
 
 def online_state_upsert(spark, tables_dir: str) -> DataFrame:
-    """Merge the latest stored states into the online table; write it as a new version."""
-    from chronofeat.session import fresh_folder
+    """Merge the latest stored states into the online table; write it as its next version."""
+    from chronofeat.session import lasting_folder
     from chronofeat.sinks.online import write_online_table
 
     merged = online_upsert(
         _t(spark, tables_dir, "online_order_counts"), _t(spark, tables_dir, "order_count_history"), ORDER_COUNTS
     )
-    path = fresh_folder(spark, "online_order_counts")
-    write_online_table(merged, path)
-    return spark.read.parquet(path)
+    return write_online_table(merged, lasting_folder(spark, "tables/online_order_counts"))
 
 
 def serving_snapshot_job(spark, tables_dir: str, as_of=SERVING_AS_OF) -> DataFrame:

@@ -42,7 +42,12 @@ def fresh_folder(spark: SparkSession, label: str) -> str:
     return f"{shared_root(spark)}/chronofeat/{label}-{uuid.uuid4().hex[:12]}"
 
 
+def lasting_folder(spark: SparkSession, name: str) -> str:
+    """A folder under the shared root that later runs find again by its name."""
+    return f"{shared_root(spark)}/chronofeat/{name}"
+
+
 def folder_exists(spark: SparkSession, path: str) -> bool:
-    """Whether a folder exists in the storage that its address names."""
+    """Whether a folder or file exists in the storage that its address names."""
     place = spark._jvm.org.apache.hadoop.fs.Path(path)
     return place.getFileSystem(spark._jsc.hadoopConfiguration()).exists(place)

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+
+from chronofeat.sinks.versions import new_version, newest_version
 
 ONLINE_VIEW_PREFIX = "online_feature_store__"
 
@@ -14,6 +16,14 @@ def publish_online_view(df: DataFrame, feature_set: str) -> str:
     return name
 
 
-def write_online_table(df: DataFrame, path: str) -> None:
-    """Write one version of the durable online table (one row per key)."""
-    df.repartition(*[c for c in df.columns[:1]]).write.mode("errorifexists").parquet(path)
+def write_online_table(df: DataFrame, table: str) -> DataFrame:
+    """Write ``df`` (one row per key) as the next version of the durable online table and read it back."""
+    folder = new_version(df.sparkSession, table)
+    df.repartition(df.columns[0]).write.mode("errorifexists").parquet(folder)
+    return df.sparkSession.read.parquet(folder)
+
+
+def read_online_table(spark: SparkSession, table: str) -> DataFrame | None:
+    """The newest version of the durable online table, or None if there is none."""
+    folder = newest_version(spark, table)
+    return None if folder is None else spark.read.parquet(folder)
