@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from chronofeat.functions.parsing import day_number
 from chronofeat.operators.latest import latest_per_key
-from chronofeat.operators.rolling import RollingAggregate, feature_names, rolling_history
+from chronofeat.operators.rolling import RollingAggregate, daily_partials, feature_names, history_of_partials, rolling_history
 from chronofeat.sinks.history_writer import write_history
 from chronofeat.sinks.online import publish_online_view
 from chronofeat.sources.order_events import amount_events, chargeback_events, order_placed_events
@@ -97,31 +97,47 @@ def earliest_event_day(events: DataFrame, time_col: str = "event_time") -> int |
     return None if row is None else row["d"]
 
 
+def stored_partials(raw: DataFrame, feature_set: RollingFeatureSet) -> DataFrame:
+    """Write the feature set's aggregates per key and event day, for several runs to share, and read them back."""
+    from chronofeat.session import fresh_folder
+
+    folder = fresh_folder(raw.sparkSession, f"{feature_set.name}_partials")
+    partials = daily_partials(feature_set.events(raw), list(feature_set.keys), feature_set.time_col, feature_set.aggregates)
+    partials.write.parquet(folder)
+    return raw.sparkSession.read.parquet(folder)
+
+
 def build_history(
     raw: DataFrame,
     feature_set: RollingFeatureSet,
     end_date: dt.date | str,
     start_date: dt.date | str | None = None,
     anchor_keys: DataFrame | None = None,
+    partials: DataFrame | None = None,
 ) -> DataFrame:
     """Compute the feature set's change-only history for [start_date, end_date].
 
     ``end_date`` is inclusive and required; ``start_date`` defaults to the UTC
     day of the earliest event. Windows look back before ``start_date``.
     ``anchor_keys`` adds keys (e.g. registered users) that get a start row
-    even without events.
+    even without events. With ``partials`` (see ``stored_partials``) the raw
+    rows are not read.
     """
     end_date = as_date(end_date)
     start_date = as_date(start_date)
     events = feature_set.events(raw)
     if start_date is None:
-        first = earliest_event_day(events, feature_set.time_col)
+        first = earliest_event_day(events, feature_set.time_col) if partials is None else partials.agg(F.min("d")).first()[0]
         start_day = to_day(end_date) + 1 if first is None else first
     else:
         start_day = to_day(start_date)
     end_day = to_day(end_date)
     if start_day > end_day:
         return _empty_history(raw.sparkSession, feature_set)
+    if partials is not None:
+        return history_of_partials(
+            partials, list(feature_set.keys), feature_set.aggregates, feature_set.windows, start_day, end_day, anchor_keys
+        )
     return rolling_history(
         events,
         list(feature_set.keys),
@@ -184,6 +200,7 @@ def run_feature_job(
     end_date: dt.date | str,
     start_date: dt.date | str | None = None,
     anchor_keys: DataFrame | None = None,
+    partials: DataFrame | None = None,
 ) -> RunResult:
     """Run a feature set for [start_date, end_date]: write its day partitions
     (replacing only those days) and publish the latest row per key as the
@@ -191,7 +208,7 @@ def run_feature_job(
 
     The run's rows are computed once and persisted, so both sinks reuse them.
     """
-    rows = build_history(raw, feature_set, end_date, start_date, anchor_keys).persist()
+    rows = build_history(raw, feature_set, end_date, start_date, anchor_keys, partials).persist()
     try:
         write_history(rows, history_path, list(feature_set.keys))
         view = publish_latest(raw.sparkSession, history_path, feature_set)

@@ -334,13 +334,16 @@ def top_users_by_order_volume(spark, tables_dir: str) -> DataFrame:
 
 
 def orphan_order_keys(spark, tables_dir: str) -> DataFrame:
-    """Order keys unknown to the registry, written to a quarantine table and returned."""
+    """Order keys unknown to the registry; their order rows go to a quarantine table."""
     from chronofeat.session import fresh_folder
     from chronofeat.sources.tables import load_table
 
-    path = fresh_folder(spark, "orphan_keys")
-    orphan_keys(_raw(spark, tables_dir), load_table(spark, tables_dir, "user_registry")).write.parquet(path)
-    return spark.read.parquet(path)
+    raw, registry = _raw(spark, tables_dir), load_table(spark, tables_dir, "user_registry")
+    root = fresh_folder(spark, "orphan_orders")
+    orphan_keys(raw, registry).write.parquet(f"{root}/keys")
+    keys = spark.read.parquet(f"{root}/keys")
+    raw.join(keys, "cpf", "left_semi").select(*raw.columns).write.parquet(f"{root}/quarantine")
+    return keys
 
 
 def late_arrival_profile_job(spark, tables_dir: str) -> DataFrame:

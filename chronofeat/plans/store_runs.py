@@ -19,6 +19,7 @@ from chronofeat.plans.feature_jobs import (
     build_history,
     publish_latest,
     run_feature_job,
+    stored_partials,
 )
 from chronofeat.sinks.history_writer import replace_days
 from chronofeat.sources.history import PARTITION_COLUMNS, partition_range_filter
@@ -67,9 +68,11 @@ def replay_schedule(
     raw: DataFrame, schedule: DataFrame, feature_set: RollingFeatureSet, store: str
 ) -> DataFrame:
     """Apply a feature set's requested runs one after another, in submission
-    order, each replacing only the day partitions it writes; return the store."""
+    order, each replacing only the day partitions it writes; return the store.
+    The export is read once for all runs."""
+    partials = stored_partials(raw, feature_set)
     for start, end in scheduled_runs(schedule, feature_set.name):
-        run_feature_job(raw, feature_set, store, end, start)
+        run_feature_job(raw, feature_set, store, end, start, partials=partials)
     return raw.sparkSession.read.parquet(store)
 
 
@@ -92,9 +95,10 @@ def catch_up(
     spark, end = raw.sparkSession, as_date(end_date)
     latest = latest_stored_day(spark, store)
     first = end if latest is None else latest + dt.timedelta(days=1)
+    partials = stored_partials(raw, feature_set)
     for n in range((end - first).days + 1):
         day = first + dt.timedelta(days=n)
-        run_feature_job(raw, feature_set, store, day, day)
+        run_feature_job(raw, feature_set, store, day, day, partials=partials)
     if first > end:
         return spark.read.parquet(store).limit(0)
     return spark.read.parquet(store).where(partition_range_filter(first, end))
