@@ -2,7 +2,8 @@
 
 A page is read as a sequence of words and tags. Words score positive, by how
 often words inside the same kind of element belong to the main text; tags score
-negative, the more so the rarer they are within it. One pass finds the stretch
+negative, the more so the rarer they are within it, but never by more than a few
+words. Menus, adverts and the like are set aside by their names. One pass finds the stretch
 with the highest sum. The scores are learned from pages that mark their main
 text themselves, with an ``article`` or ``main`` element.
 """
@@ -39,6 +40,9 @@ ASIDE_WORDS = re.compile(
     re.IGNORECASE,
 )
 MARKED = ("article", "main")
+#: The least a word is worth and the most a tag costs, so that no kind of element ever cuts a text apart.
+LEAST_WORTH, HIGHEST_COST = 0.2, 0.5
+UNSEEN_TAG = log(0.5) / 2
 PAGE_COLUMNS = ("text", "n_chars")
 
 
@@ -67,19 +71,31 @@ def read_page(page: str) -> Iterator[tuple[str, str, str, bool]]:
     yield "", page[at:], open_[-1] if open_ else "", bool(aside)
 
 
+def marked_part(parts: list[tuple[str, str, str, bool]]) -> tuple[int, int] | None:
+    """Where the tags stand that open and close a page's marked main text; None unless there is just one."""
+    tags = [part[0] for part in parts]
+    for name in MARKED:
+        if tags.count(name) == 1 == tags.count("/" + name) and tags.index(name) < tags.index("/" + name):
+            return tags.index(name), tags.index("/" + name)
+    return None
+
+
 def count_marked(page: str) -> Counter:
-    """How many words and tags of each kind lie inside and outside of a page's marked main text."""
+    """How many words and tags of each kind lie inside and outside of a page's marked main text.
+
+    What is set aside does not count: menus full of links say nothing about
+    links within a text.
+    """
     counts: Counter = Counter()
-    low = page.lower()
-    mark = next((name for name in MARKED if low.count(f"<{name}") == 1 == low.count(f"</{name}")), None)
-    if mark:
-        inside = False
-        for tag, text, inner, _ in read_page(page):
-            counts["in " + inner, inside] += len(text.split())
-            inside = inside and tag != "/" + mark
-            if tag:
-                counts[tag, inside] += 1
-            inside = inside or tag == mark
+    parts = list(read_page(page))
+    marked = marked_part(parts)
+    if marked:
+        first, last = marked
+        for at, (tag, text, inner, aside) in enumerate(parts):
+            if not aside:
+                counts["in " + inner, first < at <= last] += len(text.split())
+                if tag:
+                    counts[tag, first < at < last] += 1
     return counts
 
 
@@ -88,28 +104,32 @@ def scores(counts: dict[tuple[str, bool], int]) -> dict[str, float]:
     out = {}
     for kind in {kind for kind, _ in counts}:
         inside, outside = counts.get((kind, True), 0), counts.get((kind, False), 0)
-        share = (inside + 0.01) / (inside + outside + 0.02)
-        if kind.startswith("in "):
-            out[kind] = max(share, 1e-6)
-        else:
-            # Tags found inside cost a few words at most; those only found outside outweigh any number.
-            out[kind] = min(-0.01, log(share) / 2) if inside else -1e6
+        share = (inside + 1) / (inside + outside + 2)
+        out[kind] = max(share, LEAST_WORTH) if kind.startswith("in ") else max(min(-0.01, log(share) / 2), -HIGHEST_COST)
     return out
 
 
 def main_text(page: str, weights: dict[str, float]) -> str:
-    """Text of the best-scoring stretch, its blocks joined by line breaks."""
-    parts = [(tag, text, 0.0 if aside or not text.strip() else weights.get("in " + inner, 0.5)) for tag, text, inner, aside in read_page(page)]
+    """Text of the best-scoring stretch, its blocks joined by line breaks.
+
+    Where a page marks one main text, no stretch crosses its ends, and one
+    within it grows to the whole of it.
+    """
+    read = list(read_page(page))
+    marked = marked_part(read) or ()
+    parts = [(tag, text, 0.0 if aside or not text.strip() else weights.get("in " + inner, 0.5)) for tag, text, inner, aside in read]
     best, stretch, total, start = 0.0, (0, 0), 0.0, 0
     for at, (tag, text, worth) in enumerate(parts):
         if worth:
             total += worth * len(text.split())
             if total > best:
                 best, stretch = total, (start, at + 1)
-        if tag:
-            total += weights.get(tag, -0.5)
-        if total <= 0:
+        if tag and not read[at][3]:
+            total += weights.get(tag, UNSEEN_TAG)
+        if total <= 0 or at in marked:
             total, start = 0.0, at + 1
+    if marked and marked[0] < stretch[0] <= marked[1]:
+        stretch = marked[0] + 1, marked[1] + 1
     blocks = [[]]
     for tag, text, worth in parts[slice(*stretch)]:
         if worth:

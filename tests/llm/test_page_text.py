@@ -32,3 +32,18 @@ def test_finds_the_main_text(spark):
     assert got[37]["n_chars"] == 200_000 * 5 - 1
     assert all(r["n_chars"] == len(r["text"]) for r in got.values())
     assert extract_text(frame.limit(0)).count() == 0
+
+
+def test_text_with_elements_that_no_marked_page_has(spark):
+    marked = AROUND.format("<article><h1>A title</h1><p>Some plain words of a text.</p></article>")
+    outside = "<div>Top</div><section>Site</section>" + marked
+    body = (
+        "<div><h1>A title</h1><div>First words with <a href='/x'>a link</a> in them.</div><ul><li>One point</li>"
+        "<li><a href='/y'>Another point</a></li></ul><section>Words in a section.</section><div>The last words stand here.</div></div>"
+    )
+    text = "A title\nFirst words with a link in them.\nOne point\nAnother point\nWords in a section.\nThe last words stand here."
+    several = "<article><p>The first of two texts.</p></article><article><p>The second of two texts.</p></article>"
+    pages = [marked] * 20 + [outside] * 20 + [AROUND.format(body), AROUND.format(several), AROUND.format(f"<article>{body}<ul><li>End</li></ul></article>")]
+    got = {r["page_id"]: r["text"] for r in extract_text(spark.createDataFrame(list(enumerate(pages)), "page_id long, html string")).collect()}
+    assert {got[n] for n in range(40)} == {"A title\nSome plain words of a text."}
+    assert [got[n] for n in (40, 41, 42)] == [text, "The first of two texts.\nThe second of two texts.", text + "\nEnd"]
