@@ -14,6 +14,7 @@ import html
 import re
 from collections import Counter
 from collections.abc import Iterator
+from functools import lru_cache
 from math import log
 
 import pyarrow as pa
@@ -32,13 +33,19 @@ MARKUP = re.compile(
 )
 INLINE = frozenset("a abbr b bdi bdo br cite code data dfn em font i img kbd label mark q s samp small span strike strong sub sup time tt u var wbr".split())
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-#: Elements, and words in a class or id, that set a part of the page aside wherever it stands.
+#: Elements that are set aside wherever they stand.
 ASIDE_ELEMENTS = frozenset("aside dialog footer form menu nav".split())
-ASIDE_WORDS = re.compile(
-    r"(?:class|id|role)\s*=\s*[\"']?[^\"'>]*(?<![a-z])(?:ads?|advert[a-z]*|banner|comments?|consent|cookies?|disqus|menu"
-    r"|nav(?:bar|igation)?|newsletter|notice|popup|promo[a-z]*|related|replies|share|sidebar|social|sponsor[a-z]*)(?![a-z])",
-    re.IGNORECASE,
+#: A class, id or role sets its element aside if it consists of these words, alone or with those of ``PLACE_WORDS``.
+COMMENT_WORDS = frozenset("comment comments disqus replies".split())
+ASIDE_WORDS = COMMENT_WORDS | frozenset(
+    "ad ads advert adverts advertisement advertisements advertising banner consent cookie cookies menu nav navbar navigation newsletter"
+    " notice popup promo promos promoted promotion promotions related share sidebar social sponsor sponsored sponsors".split()
 )
+PLACE_WORDS = frozenset(
+    "area articles bar block bottom box button buttons container footer header inner item items left link links list main media mobile outer posts primary"
+    " right secondary section site slot sub thread top unit widget wrap wrapper".split()
+)
+NAMES = re.compile(r"(?<!\S)(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+))", re.IGNORECASE)
 MARKED = ("article", "main")
 #: The least a word is worth and the most a tag costs, so that no kind of element ever cuts a text apart.
 LEAST_WORTH, HIGHEST_COST = 0.2, 0.5
@@ -46,29 +53,71 @@ UNSEEN_TAG = log(0.5) / 2
 PAGE_COLUMNS = ("text", "n_chars")
 
 
-def read_page(page: str) -> Iterator[tuple[str, str, str, bool]]:
-    """(tag or "", text before it, innermost open element, whether it is set aside), in page order."""
+@lru_cache(maxsize=1000)
+def aside_words(attributes: str) -> frozenset[str]:
+    """Words of the classes, ids and roles that set an element aside; none if it stays."""
+    found: set[str] = set()
+    for name in " ".join(map("".join, NAMES.findall(attributes))).lower().split():
+        words = set(re.findall(r"[^\W\d_]{2,}", name))
+        if words <= ASIDE_WORDS | PLACE_WORDS:
+            found |= words & ASIDE_WORDS
+    return frozenset(found)
+
+
+def read_page(page: str) -> list[tuple[str, str, str, bool]]:
+    """(tag or "", text before it, innermost open element, whether it is set aside), in page order.
+
+    Some pages wrap all they have in a form, or in an element named like a
+    sidebar. So an element stays if it holds all ``article`` and ``main``
+    elements of the page or, where there are none, most of the words outside
+    of links; readers' comments may well outnumber the text and never stay for
+    their words.
+    """
     open_: list[str] = []
-    aside = at = 0  # ``aside`` is how deep the outermost element that is set aside lies
+    parts: list[tuple[str, str, str]] = []
+    named: list[list] = []  # first and last part of each element to set aside, and whether it holds comments
+    pending: list[tuple[int, list]] = []  # those still open, with their depth
+    marks: list[int] = []
+    plain = [0]  # words outside of links before each part
+    at, link = 0, False
     for match in MARKUP.finditer(page):
         inner = open_[-1] if open_ else ""
         name = (match["name"] or "").lower()
-        tag = match["close"] + name if name else ""
-        yield tag, page[at : match.start()], inner, bool(aside)
+        text = page[at : match.start()]
+        parts.append((match["close"] + name if name else "", text, inner))
+        plain.append(plain[-1] + (0 if link else len(text.split())))
         at = match.end()
         if not name or name in VOID:
             continue
+        if name == "a":
+            link = not match["close"]
         if not match["close"]:
+            if name in MARKED:
+                marks.append(len(parts))
             if not match["rest"].endswith("/"):
                 open_.append(name)
+                words = aside_words(match["rest"]) if match["rest"] and name not in ("html", "body", *MARKED) else ()
                 # A header within the main text holds its title; any other one is the site's.
-                hidden = name in ASIDE_ELEMENTS or (name == "header" and not set(MARKED) & set(open_)) or (name not in ("html", "body", *MARKED) and ASIDE_WORDS.search(match["rest"]))
-                aside = aside or (len(open_) if hidden else 0)
+                if words or name in ASIDE_ELEMENTS or (name == "header" and not set(MARKED) & set(open_)):
+                    named.append([len(parts), None, bool(COMMENT_WORDS & set(words))])
+                    pending.append((len(open_), named[-1]))
         elif name in open_:
             while open_.pop() != name:
                 pass
-            aside = aside if len(open_) >= aside else 0
-    yield "", page[at:], open_[-1] if open_ else "", bool(aside)
+            while pending and pending[-1][0] > len(open_):
+                pending.pop()[1][1] = len(parts)
+    parts.append(("", page[at:], open_[-1] if open_ else ""))
+    plain.append(plain[-1] + len(page[at:].split()))
+
+    aside = [False] * len(parts)
+    done = 0
+    for first, end, comments in named:
+        end = end or len(parts)
+        holds_text = first <= marks[0] and marks[-1] <= end if marks else not comments and 2 * (plain[end] - plain[first]) > plain[-1]
+        if not holds_text and end > done:
+            aside[first:end] = [True] * (end - first)
+            done = end
+    return [(*part, hidden) for part, hidden in zip(parts, aside, strict=True)]
 
 
 def marked_part(parts: list[tuple[str, str, str, bool]]) -> tuple[int, int] | None:
@@ -87,7 +136,7 @@ def count_marked(page: str) -> Counter:
     links within a text.
     """
     counts: Counter = Counter()
-    parts = list(read_page(page))
+    parts = read_page(page)
     marked = marked_part(parts)
     if marked:
         first, last = marked
@@ -115,7 +164,7 @@ def main_text(page: str, weights: dict[str, float]) -> str:
     Where a page marks one main text, no stretch crosses its ends, and one
     within it grows to the whole of it.
     """
-    read = list(read_page(page))
+    read = read_page(page)
     marked = marked_part(read) or ()
     parts = [(tag, text, 0.0 if aside or not text.strip() else weights.get("in " + inner, 0.5)) for tag, text, inner, aside in read]
     best, stretch, total, start = 0.0, (0, 0), 0.0, 0

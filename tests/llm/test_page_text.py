@@ -1,6 +1,6 @@
 from pyspark.sql import functions as F
 
-from chronofeat.llm.page_text import extract_text
+from chronofeat.llm.page_text import extract_text, main_text
 
 # Pages made up for the test.
 BODY = "<h1>A  title</h1><p>First &amp; foremost\n a <b>bold</b> word.<p>Second, with a<br>break.</p><ul><li>One point</li></ul><p>Last words here.</p>"
@@ -47,3 +47,19 @@ def test_text_with_elements_that_no_marked_page_has(spark):
     got = {r["page_id"]: r["text"] for r in extract_text(spark.createDataFrame(list(enumerate(pages)), "page_id long, html string")).collect()}
     assert {got[n] for n in range(40)} == {"A title\nSome plain words of a text."}
     assert [got[n] for n in (40, 41, 42)] == [text, "The first of two texts.\nThe second of two texts.", text + "\nEnd"]
+
+
+def test_wrappers_named_like_something_else_keep_their_text():
+    inner = AROUND.partition("<body>")[2]
+    wrappers = ["<form action='/'>{}</form>", *("<div class='%s'>{}</div>" % name for name in ("content-sidebar-wrap", "page has-sidebar", "no-sidebar", "sidebar"))]
+    long = BODY + "<p>" + "More words of the text. " * 20 + "</p>"
+    for wrapper in wrappers:
+        for marked in ("<article>{}</article>", "<main>{}</main>", "<div>{}</div>"):
+            page = "<html><body>" + wrapper.format(inner.format(marked.format(long)).replace("<form>", "<div class='main-menu'>").replace("</form>", "</div>"))
+            assert main_text(page, {}) == TEXT + "\n" + ("More words of the text. " * 20).strip(), page[:80]
+
+
+def test_comments_longer_than_the_text_are_left_out():
+    comments = "<div class='comment-list'>" + "<article><p>I have read this and like it.</p></article>" * 20 + "</div>"
+    assert main_text(f"<article>{BODY}</article>{comments}", {}) == TEXT
+    assert main_text(f"<div>{BODY}</div>{comments.replace('article', 'div')}", {}) == TEXT
