@@ -1,9 +1,11 @@
 """Find licence notices in texts: exact phrases, and an exact set-similarity join.
 
-The join looks for lines that contain most words of a known notice, in any
-order. Notice words are ordered by how many documents hold them, rarest first.
-A line with the needed share of a notice's words must hold one of its first few
-(the prefix), and only such lines are compared further.
+The join looks for blocks of text that contain most words of a known notice, in
+any order. A block is a line, or a run of words about as long as the notice,
+since notices are often wrapped over several lines. Notice words are ordered by
+how many documents hold them, rarest first. A block with the needed share of a
+notice's words must hold one of its first few (the prefix), and only such blocks
+are compared further.
 """
 
 from __future__ import annotations
@@ -67,8 +69,9 @@ def scan_licenses(docs: DataFrame, threshold: float = 0.8, notices: dict[str, st
     ``n_base`` counts all places of the phrases in ``PHRASES``, ``first_word``
     and ``last_word`` are the smallest and largest word at which one starts
     (null if none), ``base_labels`` their labels. ``labels`` adds those of
-    notices of which one line holds at least ``threshold`` of the distinct
-    words. ``score`` is the largest such share, 1 for a phrase and 0 if nothing
+    notices of which one block holds at least ``threshold`` of the distinct
+    words: a line, or a run of words across lines that is no longer than the
+    notice's number of words divided by ``threshold``. ``score`` is the largest such share, 1 for a phrase and 0 if nothing
     is found. Labels are distinct, sorted and joined by commas. Null text is
     empty. The other columns of ``docs`` are dropped, but for ``doc_id``.
     """
@@ -76,13 +79,15 @@ def scan_licenses(docs: DataFrame, threshold: float = 0.8, notices: dict[str, st
     sets = {label: set(text.split()) for label, text in notices.items()}
     order = rarest_first(docs, set().union(*sets.values())) if sets else []
     rank = {word: n for n, word in enumerate(order)}
-    rows = []
+    rows, longest = [], 1
     for label, words in sets.items():
         need = ceil(threshold * len(words) - 1e-9)
         ranked = sorted(words, key=rank.__getitem__)
-        rows += [(word, n, label, ranked, need) for n, word in enumerate(ranked[: len(words) - need + 1])]
+        run = int(len(notices[label].split()) / threshold + 1e-9)
+        longest = max(longest, run)
+        rows += [(word, n, label, ranked, need, run) for n, word in enumerate(ranked[: len(words) - need + 1])]
     spark = docs.sparkSession
-    index = spark.createDataFrame(rows, "word string, place int, label string, notice array<string>, need int")
+    index = spark.createDataFrame(rows, "word string, place int, label string, notice array<string>, need int, run int")
 
     text = F.coalesce(F.col("text"), F.lit(""))
     low = F.lower(text)
@@ -93,22 +98,28 @@ def scan_licenses(docs: DataFrame, threshold: float = 0.8, notices: dict[str, st
         "doc_id",
         F.regexp_count("text", F.lit(ANY_CASE_TOKEN)).cast("long").alias("n_words"),
         *[_places(words, phrase).alias(label) for phrase, label in PHRASES.items()],
-        _candidate_lines(text, sorted({row[0] for row in rows}), order).alias("lines"),
+        _candidate_blocks(text, sorted({row[0] for row in rows}), order, longest).alias("blocks"),
     )
-    lines = numbered.withColumn("line", F.explode_outer("lines")).drop("lines")
+    lines = numbered.withColumn("block", F.explode_outer("blocks")).select("*", "block.line", "block.stretch").drop("blocks", "block")
     probes = lines.withColumn("word", F.explode_outer("line"))
     held = F.size(F.array_intersect("line", "notice"))
     # Words left in the line and in the notice from this one on, in the common order.
     reach = F.least(F.size("line") - F.array_position("line", F.col("word")) + 1, F.size("notice") - F.col("place"))
     first_common = F.get(F.array_intersect("notice", "line"), F.lit(0)) == F.col("word")
     similar = (F.size("line") >= F.col("need")) & first_common & (reach >= F.col("need")) & (held >= F.col("need"))
-    joined = probes.join(F.broadcast(index), "word", "left")  # a few rows for each notice
+    # Of a stretch, the run of the notice's length that holds most of its words counts.
+    runs = F.transform("stretch", lambda _, at: F.size(F.array_intersect(F.slice("stretch", at + 1, F.col("run")), "notice")))
+    most = F.when(similar, F.when(F.col("stretch").isNull(), held).otherwise(F.array_max(runs)))
+    joined = (
+        probes.join(F.broadcast(index), "word", "left")  # a few rows for each notice
+        .withColumn("share", F.when(most >= F.col("need"), most / F.size("notice")))
+    )
     found = joined.groupBy("row").agg(
         F.first("doc_id").alias("doc_id"),
         F.first("n_words").alias("n_words"),
         *[F.first(label).alias(label) for label in PHRASES.values()],
-        F.collect_set(F.when(similar, F.col("label"))).alias("notices"),
-        F.max(F.when(similar, held / F.size("notice"))).alias("share"),
+        F.collect_set(F.when(F.col("share").isNotNull(), F.col("label"))).alias("notices"),
+        F.max("share").alias("share"),
     )
     base = F.concat(*PHRASES.values())
     base_labels = F.filter(F.array(*[F.when(F.size(x) > 0, F.lit(x)) for x in PHRASES.values()]), lambda x: x.isNotNull())
@@ -124,11 +135,30 @@ def scan_licenses(docs: DataFrame, threshold: float = 0.8, notices: dict[str, st
     )
 
 
-def _candidate_lines(text: Column, prefix: list[str], order: list[str]) -> Column:
-    """Notice words of each line that holds a prefix word, rarest first."""
+def _candidate_blocks(text: Column, prefix: list[str], order: list[str], longest: int) -> Column:
+    """Notice words, rarest first, of each line and each stretch of words that holds a prefix word.
+
+    Stretches cover texts of several lines. They are twice as long as the
+    longest run and overlap by half, so that each run lies within one; their
+    words are kept in the order of the text.
+    """
     if not prefix:
-        return F.array().cast("array<array<string>>")
+        return F.array().cast("array<struct<line:array<string>,stretch:array<string>>>")
     any_prefix = F.lit("(?i)" + "|".join(prefix))
-    known = F.array(*map(F.lit, order))
+    known, first = F.array(*map(F.lit, order)), F.array(*map(F.lit, prefix))
     lines = F.filter(F.split(text, "\n"), lambda line: F.regexp_like(line, any_prefix))
-    return F.transform(lines, lambda line: F.array_intersect(known, _tokens(line)))
+    of_lines = F.transform(
+        lines,
+        lambda line: F.struct(F.array_intersect(known, _tokens(line)).alias("line"), F.lit(None).cast("array<string>").alias("stretch")),
+    )
+
+    def stretches(words: Column) -> Column:
+        starts = F.sequence(F.lit(1), F.greatest(F.size(words), F.lit(1)), F.lit(longest))
+        return F.filter(F.transform(starts, lambda at: F.slice(words, at, 2 * longest)), lambda part: F.arrays_overlap(part, first))
+
+    whole_word = F.lit(rf"(?i)(?<!{ANY_CASE_TOKEN[:-1]})(?:{'|'.join(prefix)})(?!{ANY_CASE_TOKEN[:-1]})")
+    wrapped = text.contains("\n") & F.regexp_like(text, whole_word)
+    # The words pass through an array of one, so that they are split once and not for each stretch.
+    found = F.flatten(F.transform(F.filter(F.array(text), lambda _: wrapped), lambda own: F.flatten(F.transform(F.array(_tokens(own)), stretches))))
+    of_stretches = F.transform(found, lambda part: F.struct(F.array_intersect(known, part).alias("line"), part.alias("stretch")))
+    return F.concat(of_lines, of_stretches)

@@ -2,9 +2,11 @@ import re
 
 from chronofeat.llm.license_scan import NOTICES, PHRASES, scan_licenses
 
+BSD = "Redistribution and use in source and binary forms, with or without\nmodification, are permitted provided that"
+
 
 def expected(text):
-    """Brute force: every place of every phrase, and every line against every notice."""
+    """Brute force: every place of every phrase, and every line and run of words against every notice."""
     pattern = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
     low = (text or "").lower()
     words = re.findall(pattern, low)
@@ -15,9 +17,10 @@ def expected(text):
         places += found
         labels |= {label} if found else set()
     more, share = set(labels), 1.0 if places else 0.0
-    for line in low.split("\n"):
-        held = set(re.findall(pattern, line))
-        for label, notice in NOTICES.items():
+    lines = [set(re.findall(pattern, line)) for line in low.split("\n")]
+    for label, notice in NOTICES.items():
+        length = int(len(notice.split()) / 0.8)
+        for held in lines + [set(words[at : at + length]) for at in range(len(words))]:
             part = len(held & set(notice.split())) / len(set(notice.split()))
             if part >= 0.8:
                 more.add(label)
@@ -35,6 +38,10 @@ def test_matches_brute_force(odd_docs, make_docs):
         "mit licence; mitlicense; the general public",
         "this work is licensed\nunder the gnu general public license, version 3",
         "license under licensed the version gnu general mit",
+        BSD,
+        "some words before it\n" * 30 + BSD.replace("\n", "\n# ") + "\nand more after it" * 30,
+        "Permission is hereby granted,\nfree of charge, to any\nperson obtaining a copy\nof this software",
+        "licensed\n" + "under one of many\n" * 9 + "cc\nby",
     ]
     docs = odd_docs.union(make_docs([(100 + n, text) for n, text in enumerate(texts)]))
     got = [(r["text"], r) for r in scan_licenses(docs).join(docs.where("doc_id >= 2 and doc_id != 7"), "doc_id").collect()]
@@ -44,3 +51,8 @@ def test_matches_brute_force(odd_docs, make_docs):
         assert row == expected(text), text
     assert scan_licenses(docs).count() == docs.count()
     assert scan_licenses(docs.limit(0)).count() == 0
+
+
+def test_finds_notices_wrapped_over_lines(make_docs):
+    found = {r["doc_id"]: r["labels"] for r in scan_licenses(make_docs([(1, BSD), (2, BSD.replace(" ", "\n")), (3, BSD[:66])])).collect()}
+    assert found == {1: "bsd-notice", 2: "bsd-notice", 3: ""}
