@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 import os
+import re
 from array import array
 from functools import lru_cache
 from operator import attrgetter
@@ -77,14 +78,15 @@ class WordEncoder:
     Byte-level BPE never merges across the start of a space that follows
     something else, so a text's ids are those of its words, each with the space
     before it. Words recur, so their ids are remembered. Texts with two spaces
-    in a row or a space at the end, and tokenizers of any other kind, are
-    encoded whole. Special tokens' strings count as ordinary text.
+    in a row or a space at the end, those that contain the string of an added
+    token, and tokenizers of any other kind, are encoded whole.
     """
 
     def __init__(self, content: str) -> None:
         self.tokenizer = Tokenizer.from_str(content)
-        self.tokenizer.encode_special_tokens = True
         kind = json.loads(content)
+        added = [re.escape(token["content"]) for token in kind.get("added_tokens") or []]
+        self.added = re.compile("|".join(added) or r"(?!)")
         before = kind.get("pre_tokenizer") or {}
         self.by_word = (
             kind.get("normalizer") is None
@@ -104,7 +106,7 @@ class WordEncoder:
             self.words = _Words(self.tokenizer.model)
         ids_of, out = self.words.__getitem__, []
         for text in texts:
-            if not self.by_word or "  " in text or text[-1:] == " ":
+            if not self.by_word or "  " in text or text[-1:] == " " or self.added.search(text):
                 out.append(self._whole(text))
             else:
                 first, *words = text.split(" ")

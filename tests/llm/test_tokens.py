@@ -1,11 +1,13 @@
 import zlib
 from collections import Counter, defaultdict
+from functools import lru_cache
 from itertools import combinations
 
 import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from tokenizers import Tokenizer
 
 from chronofeat.llm.packing import pack_documents, packing_plan
 from chronofeat.llm.perfect_hash import PerfectHash, fingerprints
@@ -18,9 +20,13 @@ def content():
     return read_tokenizer()
 
 
+@lru_cache
+def fresh_tokenizer(content):
+    return Tokenizer.from_str(content)
+
+
 def plain_ids(content, text):
-    words = encoder(content)
-    return words.tokenizer.encode(text or "", add_special_tokens=False).ids
+    return fresh_tokenizer(content).encode(text or "", add_special_tokens=False).ids
 
 
 @settings(max_examples=300, deadline=None)
@@ -30,6 +36,12 @@ def test_word_by_word_ids_equal_those_of_whole_texts(text):
     assert np.frombuffer(encoder(content).encode([text])[0], "<u4").tolist() == plain_ids(content, text)
 
 
+def test_strings_of_added_tokens_get_their_own_id(content):
+    texts = ["one <|endoftext|> two", "<|endoftext|>", "a<|endoftext|>b c", "one <|endoftext two"]
+    assert [np.frombuffer(ids, "<u4").tolist() for ids in WordEncoder(content).encode(texts)] == [plain_ids(content, text) for text in texts]
+    assert plain_ids(content, texts[0]) == [505, 220, 50256, 734]
+
+
 def test_other_tokenizers_are_used_as_they_are(content):
     other = WordEncoder(content.replace('"use_regex":true', '"use_regex":false'))
     assert not other.by_word and other.encode(["a b"])[0]
