@@ -8,12 +8,14 @@ back for the next, so a lost executor never costs more than one step.
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterable
+
 from pyspark.sql import DataFrame, SparkSession
 
 from chronofeat.llm.exact_dedup import drop_duplicates
 from chronofeat.llm.frames import stored
 from chronofeat.llm.language_id import LANGUAGE_COLUMNS, identify_languages, train_language_model
-from chronofeat.llm.mixing import mix_sources, repeated
+from chronofeat.llm.mixing import MIX_COLUMNS, mix_sources, repeated
 from chronofeat.llm.packing import pack_documents
 from chronofeat.llm.queries import SOURCE_WEIGHTS
 from chronofeat.llm.shingle_join import drop_near_duplicates
@@ -21,12 +23,20 @@ from chronofeat.llm.tokens import read_tokenizer
 from chronofeat.sources.tables import load_table
 
 
+def with_own_columns(docs: DataFrame, working: Iterable[str], step: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Apply a step whose working columns replace those of the same name; the documents' own ones come back after it."""
+    own = {name: f"__own_{name}" for name in docs.columns if name.lower() in working}
+    return step(docs.withColumnsRenamed(own)).withColumnsRenamed({hidden: name for name, hidden in own.items()})
+
+
 def keep_known_languages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drop documents without text or without any letter, whose language cannot be told."""
     net = train_language_model(docs.select("doc_id", "text", "lang"))
     if net is None:  # nothing is labelled
         return docs.where(r"text rlike '\\p{L}'")
-    return identify_languages(docs, net).where("lang_pred <> 'und'").drop(*LANGUAGE_COLUMNS)
+    return with_own_columns(
+        docs, LANGUAGE_COLUMNS, lambda own: identify_languages(own, net).where("lang_pred <> 'und'").drop(*LANGUAGE_COLUMNS)
+    )
 
 
 def drop_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -41,7 +51,7 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> D
 
 def mix(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Take each source's documents as often as its weight asks, at most twice."""
-    return repeated(mix_sources(docs, SOURCE_WEIGHTS))
+    return with_own_columns(docs, MIX_COLUMNS, lambda own: repeated(mix_sources(own, SOURCE_WEIGHTS)))
 
 
 def pack(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
