@@ -6,7 +6,9 @@ hash, so equal runs have the same phrase. Phrases found in several documents are
 confirmed as recurring. The documents are then dealt to shards; each shard
 compiles the recurring phrases of its own documents into an Aho-Corasick
 automaton and streams the documents through it. Only runs whose phrase is found
-there can repeat, and only these are compared across documents.
+there can repeat. Within a shard they are compared at once, in the order of the
+documents' keys; of those equal in a shard, only the first is compared with the
+other shards' runs. Texts travel compressed.
 """
 
 from __future__ import annotations
@@ -19,7 +21,9 @@ from math import ceil
 import ahocorasick
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+import pyarrow.compute as pc
+import zstandard
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from chronofeat.llm.frames import stored
@@ -105,68 +109,114 @@ def _joined(words: list[bytes]) -> str:
     return hashlib.sha256(b" ".join(words)).hexdigest()
 
 
+def _compress(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    pack = zstandard.ZstdCompressor(level=1).compress
+    for batch in batches:
+        data, offsets = text_bytes(batch["text"])
+        view, ends = memoryview(data), offsets.tolist()
+        texts = pa.array([pack(view[a:b]) for a, b in zip(ends[:-1], ends[1:], strict=True)], pa.binary())
+        yield pa.RecordBatch.from_pydict({"shard": batch["shard"], "doc_id": batch["doc_id"], "text": texts})
+
+
+class _Shard:
+    """What is known of a shard while its documents pass in the order of their keys."""
+
+    def __init__(self, number: int, phrases: list[bytes]) -> None:
+        self.number = number
+        self.automaton = _compiled(phrases)
+        self.last, self.place = None, 0  # newest key, and its place among the shard's distinct keys
+        self.runs = np.empty(0, np.uint64)
+        self.first = np.empty(0, np.int64)  # place of the first key with each run
+
+    def places(self, keys: pa.Array) -> np.ndarray:
+        """Place of each key; equal keys share one."""
+        before = pa.concat_arrays([pa.array([self.last], keys.type), keys[:-1]])
+        new = pc.fill_null(pc.not_equal(keys, before), True).to_numpy(zero_copy_only=False)
+        places = self.place + np.cumsum(new)
+        self.last, self.place = keys[-1].as_py(), int(places[-1])
+        return places
+
+    def held_before(self, runs: np.ndarray, places: np.ndarray) -> np.ndarray:
+        """Whether a document with an earlier key has each of the runs; remembers them."""
+        known = len(self.runs)
+        runs, places = np.concatenate([self.runs, runs]), np.concatenate([self.first, places])
+        order = np.argsort(runs, kind="stable")  # equal runs stay in the order of their places
+        runs, ranked = runs[order], places[order]
+        opens = np.flatnonzero(np.concatenate([[True], runs[1:] != runs[:-1]])) if len(runs) else np.empty(0, np.int64)
+        held = np.empty(len(runs), bool)
+        held[order] = np.repeat(ranked[opens], np.diff([*opens, len(runs)])) < ranked
+        self.runs, self.first = runs[opens], ranked[opens]
+        return held[known:]
+
+
 def _stream_shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Rows come by shard, its phrases before its documents."""
+    """Rows come by shard, its phrases before its documents, these by key."""
     phrases: list[bytes] = []
-    automaton, compiled_for = None, None
+    phrases_of, shard = None, None
     for batch in batches:
         shards = batch["shard"].to_numpy(zero_copy_only=False)
         is_phrase = batch["phrase"].is_valid().to_numpy(zero_copy_only=False)
         edges = np.flatnonzero((shards[1:] != shards[:-1]) | (is_phrase[1:] != is_phrase[:-1])) + 1
         for start, end in zip([0, *edges], [*edges, len(shards)], strict=True):
-            part = batch.slice(start, end - start)
+            part, number = batch.slice(start, end - start), shards[start] if len(shards) else None
             if not len(part):
                 continue
             if is_phrase[start]:
-                if compiled_for is not None:
-                    phrases, compiled_for = [], None
+                if phrases_of != number:
+                    phrases, phrases_of = [], number
                 phrases += part["phrase"].to_pylist()
-                phrases_of = shards[start]
                 continue
-            if compiled_for != shards[start]:
-                automaton = _compiled(phrases if phrases and phrases_of == shards[start] else [])
-                phrases, compiled_for = [], shards[start]
-            yield from _find_runs(part, automaton)
+            if shard is None or shard.number != number:
+                shard = _Shard(number, phrases if phrases_of == number else [])
+                phrases, phrases_of = [], None
+            yield from _find_runs(part, shard)
 
 
-def _find_runs(docs: pa.RecordBatch, automaton) -> Iterator[pa.RecordBatch]:
-    data, offsets = text_bytes(docs["text"])
+def _find_runs(docs: pa.RecordBatch, shard: _Shard) -> Iterator[pa.RecordBatch]:
+    unpack = zstandard.ZstdDecompressor().decompress
     keyless = docs["doc_id"].is_null().to_numpy(zero_copy_only=False)
-    for low, high in slices(offsets, 1 << 22):
-        part = data[offsets[low] : offsets[high]]
-        own = offsets[low : high + 1] - offsets[low]
+    places = shard.places(docs["doc_id"])
+    for low, high in slices(text_bytes(docs["text"])[1], 1 << 21):
+        packed = docs["text"].slice(low, high - low)
+        texts = list(map(unpack, packed.to_pylist()))
+        own = np.concatenate([[0], np.cumsum(np.fromiter(map(len, texts), np.int64, len(texts)))])
+        part = np.frombuffer(b"".join(texts), np.uint8)
         runs = Runs(part, own)
-        found = runs.repeatable(automaton)
-        found = found[~keyless[low:high][runs.text[found]]]
-        first = np.searchsorted(runs.text[found], np.arange(high - low + 1)).astype(np.int32)
-        open_ = np.diff(first) > 0
-        texts = docs["text"].slice(low, high - low)
-        digests = [
-            None if doubt else _joined(part[a:b].tobytes().split())
-            for doubt, a, b in zip(open_, own[:-1], own[1:], strict=True)
-        ]
-        hashes = run_hashes(runs.words.hash, RUN)[found].view(np.int64)
+        found = runs.repeatable(shard.automaton)
+        found = found[~keyless[low:][runs.text[found]]]
+        hashes = run_hashes(runs.words.hash, RUN)[found]
         starts = (found - runs.words.first[runs.text[found]]).astype(np.int32)
+        held = shard.held_before(hashes, places[low:][runs.text[found]])
+
+        def by_text(chosen: np.ndarray, values: np.ndarray) -> pa.Array:
+            first = np.searchsorted(runs.text[found[chosen]], np.arange(len(texts) + 1)).astype(np.int32)
+            return pa.ListArray.from_arrays(pa.array(first), pa.array(values[chosen]))
+
+        open_ = np.bincount(runs.text[found], minlength=len(texts)) > 0
+        digests = [None if doubt else _joined(text.split()) for doubt, text in zip(open_, texts, strict=True)]
         yield pa.RecordBatch.from_pydict(
             {
                 "doc_id": docs["doc_id"].slice(low, high - low),
                 "n_words": pa.array(runs.sizes.astype(np.int64)),
                 "kept_sha256": pa.array(digests, pa.string()),
-                "text": pa.array([t.as_py() if doubt else None for t, doubt in zip(texts, open_, strict=True)], pa.string()),
-                "starts": pa.ListArray.from_arrays(pa.array(first), pa.array(starts)),
-                "runs": pa.ListArray.from_arrays(pa.array(first), pa.array(hashes)),
+                "text": pc.if_else(pa.array(open_), packed, None),
+                "held": by_text(held, starts),
+                "starts": by_text(~held, starts),
+                "runs": by_text(~held, hashes.view(np.int64)),
             }
         )
 
 
 def _remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    unpack = zstandard.ZstdDecompressor().decompress
     for batch in batches:
         spans, digests = [], []
-        for text, starts in zip(batch["text"].to_pylist(), batch["repeated"].to_pylist(), strict=True):
-            words = text.encode().split()
+        for text, *repeated in zip(*(batch[name].to_pylist() for name in ("text", "held", "repeated")), strict=True):
+            words = unpack(text).split()
+            starts = np.array([start for part in repeated for start in part or []], np.int64)
             change = np.zeros(len(words) + 1, np.int64)
-            np.add.at(change, starts or [], 1)
-            np.add.at(change, np.array(starts or [], np.int64) + RUN, -1)
+            np.add.at(change, starts, 1)
+            np.add.at(change, starts + RUN, -1)
             kept = np.cumsum(change[:-1]) == 0
             edges = np.flatnonzero(np.diff(np.concatenate([[True], kept, [True]]).astype(np.int8)))
             spans.append([{"first": int(a), "end": int(b)} for a, b in edges.reshape(-1, 2)])
@@ -201,27 +251,28 @@ def find_repeated_passages(docs: DataFrame) -> DataFrame:
     shards = max(1, ceil(docs.count() / SHARD_DOCS))
     dealt = docs.select(F.pmod(F.xxhash64("doc_id", "text"), F.lit(shards)).alias("shard"), "doc_id", "text")
     listed = dealt.where("doc_id is not null").mapInArrow(_list_phrases, f"phrase binary, shard long, doc_id {id_type}")
-    by_shard = stored(
-        listed.groupBy("phrase", "shard").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high")), "phrases"
-    )
-    recurring = by_shard.groupBy("phrase").agg(F.min("low").alias("low"), F.max("high").alias("high")).where("low < high")
-    patterns = by_shard.select("phrase", "shard").join(recurring.select("phrase"), "phrase")
-    rows = patterns.unionByName(dealt, allowMissingColumns=True).select("shard", "phrase", "doc_id", "text")
+    by_shard = listed.groupBy("phrase", "shard").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high"))
+    everywhere = Window.partitionBy("phrase")  # a row for each shard
+    recurring = F.min("low").over(everywhere) < F.max("high").over(everywhere)
+    patterns = by_shard.withColumn("recurring", recurring).where("recurring").select("phrase", "shard")
+    texts = dealt.mapInArrow(_compress, f"shard long, doc_id {id_type}, text binary")
+    rows = patterns.unionByName(texts, allowMissingColumns=True).select("shard", "phrase", "doc_id", "text")
     streamed = stored(
         rows.repartition("shard")
-        .sortWithinPartitions("shard", F.col("phrase").isNull())
+        .sortWithinPartitions("shard", F.col("phrase").isNull(), "doc_id")
         .mapInArrow(
             _stream_shards,
-            f"doc_id {id_type}, n_words long, kept_sha256 string, text string, starts array<int>, runs array<long>",
+            f"doc_id {id_type}, n_words long, kept_sha256 string, text binary, held array<int>, starts array<int>, runs array<long>",
         )
         .withColumn("row", F.monotonically_increasing_id()),
         "streamed",
     )
     runs = streamed.where("text is not null").select("row", "doc_id", F.explode(F.arrays_zip("starts", "runs")).alias("at"))
     runs = runs.select("row", "doc_id", F.col("at.starts").alias("start"), F.col("at.runs").alias("run"))
-    earliest = runs.groupBy("run").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high")).where("low < high").drop("high")
-    repeated = runs.join(earliest, "run").where("doc_id > low").groupBy("row").agg(F.collect_list("start").alias("repeated"))
-    open_ = streamed.where("text is not null").select("row", "doc_id", "n_words", "text").join(repeated, "row", "left")
+    # A run has one row for each shard, or a few if a document repeats it within itself.
+    earliest = F.min("doc_id").over(Window.partitionBy("run"))
+    repeated = runs.withColumn("low", earliest).where("doc_id > low").groupBy("row").agg(F.collect_list("start").alias("repeated"))
+    open_ = streamed.where("text is not null").select("row", "doc_id", "n_words", "text", "held").join(repeated, "row", "left")
     removed = open_.drop("row").mapInArrow(_remove, f"doc_id {id_type}, n_words long, removed {_SPANS_SQL}, kept_sha256 string")
     whole = streamed.where("text is null").select("doc_id", "n_words", F.array().cast(_SPANS_SQL).alias("removed"), "kept_sha256")
     return whole.unionByName(removed)
