@@ -177,8 +177,8 @@ def _find_runs(docs: pa.RecordBatch, shard: _Shard) -> Iterator[pa.RecordBatch]:
     keyless = docs["doc_id"].is_null().to_numpy(zero_copy_only=False)
     places = shard.places(docs["doc_id"])
     for low, high in slices(text_bytes(docs["text"])[1], 1 << 21):
-        packed = docs["text"].slice(low, high - low)
-        texts = list(map(unpack, packed.to_pylist()))
+        packed = docs["text"].slice(low, high - low).to_pylist()
+        texts = list(map(unpack, packed))
         own = np.concatenate([[0], np.cumsum(np.fromiter(map(len, texts), np.int64, len(texts)))])
         part = np.frombuffer(b"".join(texts), np.uint8)
         runs = Runs(part, own)
@@ -199,7 +199,7 @@ def _find_runs(docs: pa.RecordBatch, shard: _Shard) -> Iterator[pa.RecordBatch]:
                 "doc_id": docs["doc_id"].slice(low, high - low),
                 "n_words": pa.array(runs.sizes.astype(np.int64)),
                 "kept_sha256": pa.array(digests, pa.string()),
-                "text": pc.if_else(pa.array(open_), packed, None),
+                "text": pa.array([text if doubt else None for doubt, text in zip(open_, packed, strict=True)], pa.binary()),
                 "held": by_text(held, starts),
                 "starts": by_text(~held, starts),
                 "runs": by_text(~held, hashes.view(np.int64)),
