@@ -10,10 +10,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from chronofeat.llm.centroids import cluster_vectors
 from chronofeat.llm.exact_dedup import mark_duplicates
 from chronofeat.llm.language_id import identify_languages, train_language_model
 from chronofeat.llm.license_scan import scan_licenses
 from chronofeat.llm.mixing import mix_sources
+from chronofeat.llm.mixture_packing import pack_mixture
 from chronofeat.llm.packing import pack_documents
 from chronofeat.llm.page_text import extract_text
 from chronofeat.llm.passages import find_repeated_passages
@@ -21,6 +23,7 @@ from chronofeat.llm.shingle_join import link_documents
 from chronofeat.llm.token_shards import read_token_shards, write_token_shards
 from chronofeat.llm.tokens import read_tokenizer
 from chronofeat.llm.vector_links import link_vectors
+from chronofeat.llm.word_ids import read_word_tokenizer
 from chronofeat.sources.tables import load_table
 
 SOURCE_WEIGHTS = [5.0, 2.0, 1.0]
@@ -87,3 +90,15 @@ def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
     found = find_repeated_passages(load_table(spark, tables_dir, "documents"))
     n_removed = F.aggregate("removed", F.lit(0).cast("long"), lambda total, span: total + span["end"] - span["first"])
     return found.select("doc_id", "n_words", n_removed.alias("n_removed"), "kept_sha256")
+
+
+def vector_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The nearest of eight centroids for each embedding, after ten rounds."""
+    found = cluster_vectors(load_table(spark, tables_dir, "embeddings"))
+    return found.withColumn("centroid", F.sha2(F.array_join("centroid", ",").cast("binary"), 256)).withColumnRenamed("centroid", "centroid_sha256")
+
+
+def mixed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Where each piece of each document lies in sequences of 2048 tokens that all hold the same mixture of sources."""
+    pieces = pack_mixture(load_table(spark, tables_dir, "documents"), read_word_tokenizer())
+    return pieces.withColumn("ids", F.crc32("ids")).withColumnRenamed("ids", "ids_crc32")
