@@ -22,7 +22,7 @@ the number of events, so the window stage is safe for skewed keys.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
@@ -35,34 +35,62 @@ from chronofeat.operators.compaction import keep_changes
 SUPPORTED = ("count", "sum", "min", "max", "avg")
 
 
+@dataclass(frozen=True)
+class MergeableFunction:
+    """An aggregate of the caller's own, such as a sketch, whose daily parts can be merged.
+
+    ``of_rows`` aggregates a day's input column to its part, ``merged``
+    aggregates parts to one, and ``value`` turns that into the feature; it has
+    to accept NULL and the part of no rows. Functions with the same ``part``
+    share it.
+    """
+
+    name: str
+    part: str
+    of_rows: Callable[[Column], Column]
+    merged: Callable[[Column], Column]
+    value: Callable[[Column], Column]
+
+    def __str__(self) -> str:
+        return self.name
+
+
 @dataclass(frozen=True)
 class RollingAggregate:
     """One aggregate of a rolling feature.
 
     ``feature`` is the name stem (``cpf_orders``), ``function`` one of count,
-    sum, min, max, avg, ``column`` the input column (None counts rows) and
-    ``dtype`` the declared result type (None keeps Spark's type).
+    sum, min, max, avg or a ``MergeableFunction``, ``column`` the input column
+    (None counts rows) and ``dtype`` the declared result type (None keeps
+    Spark's type).
     """
 
     feature: str
-    function: str
+    function: str | MergeableFunction
     column: str | None = None
     dtype: str | None = None
 
     def __post_init__(self):
-        if self.function not in SUPPORTED:
+        if self.function not in SUPPORTED and not isinstance(self.function, MergeableFunction):
             raise ValueError(f"unsupported rolling aggregate {self.function!r}")
 
     def name(self, days: int) -> str:
-        return rolling_feature_name(self.feature, self.function, days)
+        return rolling_feature_name(self.feature, str(self.function), days)
+
+
+Kind = str | MergeableFunction
+
+
+def _part_name(kind: Kind, column: str | None) -> str:
+    return f"_{kind.part if isinstance(kind, MergeableFunction) else kind}_{column or '_rows'}"
 
 
-def _partial_specs(aggs: Sequence[RollingAggregate]) -> dict[str, tuple[str, str | None]]:
+def _partial_specs(aggs: Sequence[RollingAggregate]) -> dict[str, tuple[Kind, str | None]]:
     """Partial columns needed by the aggregates: name -> (kind, input column)."""
-    specs: dict[str, tuple[str, str | None]] = {}
+    specs: dict[str, tuple[Kind, str | None]] = {}
 
-    def add(kind: str, column: str | None):
-        specs[f"_{kind}_{column or '_rows'}"] = (kind, column)
+    def add(kind: Kind, column: str | None):
+        specs[_part_name(kind, column)] = (kind, column)
 
     for a in aggs:
         if a.function == "avg":
@@ -73,21 +101,27 @@ def _partial_specs(aggs: Sequence[RollingAggregate]) -> dict[str, tuple[str, str
     return specs
 
 
-def _partial_expr(kind: str, column: str | None) -> Column:
+def _partial_expr(kind: Kind, column: str | None) -> Column:
     src = F.lit(1) if column is None else F.col(column)
+    if isinstance(kind, MergeableFunction):
+        return kind.of_rows(src)
     return {"count": F.count, "sum": F.sum, "min": F.min, "max": F.max}[kind](src)
 
 
-def _merge_expr(kind: str, name: str) -> Column:
+def _merge_expr(kind: Kind, name: str) -> Column:
     """Combine partial rows that land on the same day."""
+    if isinstance(kind, MergeableFunction):
+        return kind.merged(F.col(name)).alias(name)
     return {"count": F.sum, "sum": F.sum, "min": F.min, "max": F.max}[kind](name).alias(name)
 
 
 def _window_value(agg: RollingAggregate, specs, frame) -> Column:
     def part(kind):
-        return f"_{kind}_{agg.column or '_rows'}"
+        return _part_name(kind, agg.column)
 
-    if agg.function == "count":
+    if isinstance(agg.function, MergeableFunction):
+        value = agg.function.value(agg.function.merged(F.col(part(agg.function))).over(frame))
+    elif agg.function == "count":
         value = F.coalesce(F.sum(part("count")).over(frame), F.lit(0))
     elif agg.function == "sum":
         value = F.coalesce(F.sum(part("sum")).over(frame), F.lit(0))
@@ -189,10 +223,13 @@ def history_of_partials(
     start_day: int,
     end_day: int,
     anchor_keys: DataFrame | None = None,
+    changes_only: bool = True,
 ) -> DataFrame:
     """``rolling_history`` from daily partials; a key and day may have several.
 
-    Partials whose ``d`` is NULL only prove that the key exists.
+    Partials whose ``d`` is NULL only prove that the key exists. Without
+    ``changes_only`` a key has a row on every day on which an event enters or
+    leaves a window, whether that changes a value or not.
     """
     if end_day < start_day:
         raise ValueError("end_day is before start_day")
@@ -230,7 +267,7 @@ def history_of_partials(
     valued = _windowed(rows, keys, aggs, windows, specs)
     in_run = valued.where(F.col("p").between(start_day, end_day))
     out_names = feature_names(aggs, windows)
-    kept = keep_changes(in_run, keys, "p", out_names, always=F.col("p") == start_day)
+    kept = keep_changes(in_run, keys, "p", out_names, always=F.col("p") == start_day) if changes_only else in_run
     return kept.select(
         *keys,
         day_start("p").alias("timestamp"),

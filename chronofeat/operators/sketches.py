@@ -13,6 +13,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from chronofeat.operators.rolling import MergeableFunction
+
 
 def approx_distinct(col: str | Column, lg_config_k: int = 14) -> Column:
     """Distinct-count estimate from a mergeable HLL sketch.
@@ -71,3 +73,36 @@ def heavy_hitters(df: DataFrame, key: str, fraction: float = 0.01, slack: float
     return merged.where(F.col("approx_rows") >= F.lit(fraction - slack) * total).select(
         key, F.col("approx_rows").cast("long")
     )
+
+
+#: Distinct counts up to some thousands are exact; beyond, the standard error is 1.1 %.
+DISTINCT_LG_ENTRIES = 13
+#: Quantiles of up to a thousand values are exact; beyond, their rank is within half a per cent of the right one.
+QUANTILE_ENTRIES = 2000
+
+
+def rolling_distinct() -> MergeableFunction:
+    """Number of different non-NULL values over days, from daily theta sketches; 0 for none."""
+    return MergeableFunction(
+        name="count_distinct",
+        part="distinct",
+        of_rows=lambda values: F.theta_sketch_agg(values, DISTINCT_LG_ENTRIES),
+        merged=lambda parts: F.theta_union_agg(parts, DISTINCT_LG_ENTRIES),
+        value=lambda merged: F.coalesce(F.theta_sketch_estimate(merged), F.lit(0)),
+    )
+
+
+def rolling_quantile(name: str, quantile: float, scale: int = 2) -> MergeableFunction:
+    """A quantile of decimals with ``scale`` digits over days, from daily KLL sketches; one of the values, or NULL for none."""
+
+    def value(merged: Column) -> Column:
+        found = F.when(F.kll_sketch_get_n_bigint(merged) > 0, F.kll_sketch_get_quantile_bigint(merged, F.lit(quantile)))
+        return found.cast(f"decimal(20,{scale})") / 10**scale
+
+    return MergeableFunction(
+        name=name,
+        part="quantiles",
+        of_rows=lambda values: F.kll_sketch_agg_bigint((values * 10**scale).cast("bigint"), QUANTILE_ENTRIES),
+        merged=lambda parts: F.kll_merge_agg_bigint(parts, QUANTILE_ENTRIES),
+        value=value,
+    )
