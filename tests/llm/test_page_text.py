@@ -63,3 +63,23 @@ def test_comments_longer_than_the_text_are_left_out():
     comments = "<div class='comment-list'>" + "<article><p>I have read this and like it.</p></article>" * 20 + "</div>"
     assert main_text(f"<article>{BODY}</article>{comments}", {}) == TEXT
     assert main_text(f"<div>{BODY}</div>{comments.replace('article', 'div')}", {}) == TEXT
+
+
+def test_a_short_marked_text_wins_over_longer_text_beside_it():
+    teasers = "<div>" + "<p>Another story that you may want to read today.</p>" * 4 + "</div>"
+    assert main_text(f"<article><p>A very short text of only nine words here.</p></article>{teasers}", {}) == "A very short text of only nine words here."
+
+
+def test_compound_names_are_set_aside():
+    for name in ("user-comments", "reader-comments", "post-comments", "site-footer", "gdpr-banner", "adsbygoogle", "main-menu", "share-buttons", "comment-list"):
+        page = f"<article>{BODY}<div class='x {name}'><p>These words stand in the article but are none of its own.</p></div></article>"
+        assert main_text(page, {}) == TEXT, name
+
+
+def test_learned_classes_keep_other_text_out(spark):
+    teasers = "<div class='latest-{}'>" + "<p>Another story that you may want to read today.</p>" * 3 + "</div>"
+    marked = [f"<div class='story'><article>{BODY}</article></div>{teasers.format(n)}" for n in range(40)]
+    unmarked = f"{teasers.format(77)}<div class='story'>{BODY}</div>{teasers.format(78)}"
+    frame = spark.createDataFrame([(n, page) for n, page in enumerate([*marked, unmarked])], "page_id long, html string")
+    assert {r["text"] for r in extract_text(frame).collect()} == {TEXT}
+    assert main_text(unmarked, {}) != TEXT  # only the learned scores tell the two apart
