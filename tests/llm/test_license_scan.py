@@ -1,6 +1,6 @@
 import re
 
-from chronofeat.llm.license_scan import NOTICES, PHRASES, scan_licenses
+from chronofeat.llm.license_scan import NOTICES, PHRASES, TELLING_WORDS, other_words, scan_licenses
 
 BSD = "Redistribution and use in source and binary forms, with or without\nmodification, are permitted provided that"
 
@@ -17,10 +17,13 @@ def expected(text):
         places += found
         labels |= {label} if found else set()
     more, share = set(labels), 1.0 if places else 0.0
-    lines = [set(re.findall(pattern, line)) for line in low.split("\n")]
+    lines = [(set(re.findall(pattern, line)),) * 2 for line in low.split("\n")]
     for label, notice in NOTICES.items():
         length = int(len(notice.split()) / 0.8)
-        for held in lines + [set(words[at : at + length]) for at in range(len(words))]:
+        telling, others = set(TELLING_WORDS.get(label, "").split()), other_words(label, NOTICES)
+        for held, around in lines + [(set(words[at : at + length]), set(words[at : at + length + 2])) for at in range(len(words))]:
+            if not telling <= held or others & around:
+                continue
             part = len(held & set(notice.split())) / len(set(notice.split()))
             if part >= 0.8:
                 more.add(label)
@@ -56,3 +59,26 @@ def test_matches_brute_force(odd_docs, make_docs):
 def test_finds_notices_wrapped_over_lines(make_docs):
     found = {r["doc_id"]: r["labels"] for r in scan_licenses(make_docs([(1, BSD), (2, BSD.replace(" ", "\n")), (3, BSD[:66])])).collect()}
     assert found == {1: "bsd-notice", 2: "bsd-notice", 3: ""}
+
+
+def test_each_licence_gets_only_its_own_labels(make_docs):
+    labelled = {
+        "Licensed under the GNU General Public License, version 3": "gpl,gpl-notice",
+        "Licensed under the GNU\nGeneral Public License, version 3": "gpl,gpl-notice",
+        "Licensed under the GNU Lesser General Public License, version 2.1": "gpl,lgpl-notice",
+        "This program is licensed under the GNU Affero\nGeneral Public License version 3": "agpl-notice,gpl",
+        "Subject to the terms of the GNU General Public License": "gpl",
+        "Subject to the terms of the Mozilla Public License, v. 2.0": "mpl-notice",
+        "Licensed under the Apache License, Version 2.0": "apache,apache-notice",
+        "Released under the BSD license": "bsd-license",
+        "Released under the MIT license": "mit,mit-notice",
+        "Licensed under CC BY 4.0": "cc-by",
+        "This text is licensed\nunder CC BY-SA 4.0": "cc-by-sa",
+        "Licensed under CC BY-NC 4.0": "cc-by-nc",
+        "This text is licensed\nunder CC BY-NC-SA 4.0": "cc-by-nc-sa",
+        "Licensed under a Creative Commons Attribution license": "cc-notice",
+        "Licensed under the terms of the public license, version 1": "",
+    }
+    docs = make_docs(list(enumerate(labelled)))
+    found = {r["doc_id"]: r["labels"] for r in scan_licenses(docs).collect()}
+    assert {text: found[n] for n, text in enumerate(labelled)} == labelled
