@@ -19,7 +19,7 @@ from chronofeat.functions.parsing import day_number, day_start, parse_utc_timest
 from chronofeat.operators.rolling import daily_partials, history_of_partials
 from chronofeat.plans.feature_jobs import USER_CHARGEBACKS, USER_ORDERS, RollingFeatureSet, as_date, latest_state, to_day
 from chronofeat.plans.store_runs import history_diff
-from chronofeat.session import fresh_folder
+from chronofeat.session import settled
 from chronofeat.sinks.history_writer import replace_days
 from chronofeat.sinks.online import publish_online_view, read_online_table, write_online_table
 from chronofeat.sources.history import PARTITION_COLUMNS
@@ -28,13 +28,6 @@ FEATURE_SETS = (USER_ORDERS, USER_CHARGEBACKS)
 EVENTS = "_count__rows"
 
 
-def _settled(rows: DataFrame, label: str) -> DataFrame:
-    """Rows written to shared storage: they stay the same while the tables they came from are rewritten."""
-    folder = fresh_folder(rows.sparkSession, label)
-    rows.write.parquet(folder)
-    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
-
-
 def unused_rows(raw: DataFrame) -> DataFrame:
     """Rows that count neither as an order nor as a chargeback, with the reason."""
     timed = parse_utc_timestamp("order_timestamp").isNotNull() | parse_utc_timestamp("chargeback_timestamp").isNotNull()
@@ -90,16 +83,16 @@ class NightlyStore:
         last_run = day - 1 if last_run is None else last_run
         opened = F.col("timestamp") > day_start(F.lit(last_run))  # midnights since the last run
         others = states(events, last_run).where(opened).join(touched, keys, "left_anti")
-        new = _settled(corrected.unionByName(others), f"{fs.name}_corrected")
+        new = settled(corrected.unionByName(others), f"{fs.name}_corrected")
         held = self.spark.read.schema(new.schema).parquet(self.history_path(fs)) if before is not None else new.limit(0)
         old = held.join(touched, keys, "left_semi").unionByName(held.where(opened).join(touched, keys, "left_anti"))
-        changes = _settled(history_diff(old, new), f"{fs.name}_changes")
+        changes = settled(history_diff(old, new), f"{fs.name}_changes")
         days = [dt.date(*row) for row in changes.select(*PARTITION_COLUMNS).distinct().collect()]  # one row for each day
         if not days:
             return
         dates = F.make_date(*PARTITION_COLUMNS).isin(days)
         kept = held.where(dates & ~opened).join(touched, keys, "left_anti")
-        replace_days(_settled(new.where(dates).unionByName(kept), f"{fs.name}_days"), self.history_path(fs), days, keys)
+        replace_days(settled(new.where(dates).unionByName(kept), f"{fs.name}_days"), self.history_path(fs), days, keys)
         self._upsert(fs, changes.select(*keys).distinct())
 
     def _upsert(self, fs: RollingFeatureSet, changed: DataFrame) -> None:

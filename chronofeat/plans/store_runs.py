@@ -21,6 +21,7 @@ from chronofeat.plans.feature_jobs import (
     run_feature_job,
     stored_partials,
 )
+from chronofeat.session import settled
 from chronofeat.sinks.history_writer import replace_days
 from chronofeat.sources.history import PARTITION_COLUMNS, partition_range_filter
 
@@ -190,19 +191,25 @@ def late_event_repair(
     store: str | None = None,
 ) -> DataFrame:
     """Which stored states change once rows that arrived after ``cutoff`` are
-    included. With ``store`` the changed days are rewritten there with exactly
-    their new rows, none if the day has lost them all, and the online view is
-    published again."""
-    start, end = as_date(start_date), as_date(end_date)
-    old = build_history(raw.where(F.col("received_at") <= F.lit(cutoff)), feature_set, end, start)
-    new = build_history(raw, feature_set, end, start)
-    diff = history_diff(old, new)
+    included. Only the histories of the users that these rows name are built.
+
+    ``store`` is taken to hold the history without the late rows. With it, the
+    changed days are rewritten: the users' new rows take the place of their old
+    ones, all others stay, and the online view is published again."""
+    start, end, keys = as_date(start_date), as_date(end_date), list(feature_set.keys)
+    is_late = F.col("received_at") > F.lit(cutoff)
+    late_users = settled(feature_set.events(raw.where(is_late)).select(*keys).distinct(), "late_users")
+    of_late_users = feature_set.with_events(lambda rows: feature_set.events(rows).join(late_users, keys, "left_semi"))
+    old = build_history(raw.where(~is_late), of_late_users, end, start)
+    new = settled(build_history(raw, of_late_users, end, start), "late_histories")
+    diff = settled(history_diff(old, new), "late_changes")
     if store is not None:
-        changed_days = diff.select(*PARTITION_COLUMNS).distinct().persist()
-        repaired = new.join(changed_days, on=PARTITION_COLUMNS, how="left_semi")
-        replace_days(repaired, store, [dt.date(*row) for row in changed_days.collect()], list(feature_set.keys))
-        changed_days.unpersist()
-        publish_latest(raw.sparkSession, store, feature_set)
+        spark, changed_days = raw.sparkSession, diff.select(*PARTITION_COLUMNS).distinct()
+        held = spark.read.schema(new.schema).parquet(store).join(late_users, keys, "left_anti")
+        repaired = new.unionByName(held).join(F.broadcast(changed_days), on=PARTITION_COLUMNS, how="left_semi")  # a row for each day
+        days = [dt.date(*row) for row in changed_days.collect()]
+        replace_days(settled(repaired, "late_days"), store, days, keys)
+        publish_latest(spark, store, feature_set)
     return diff
 
 

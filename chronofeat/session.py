@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 UTC_SETTINGS = {
     # All event times and day boundaries are UTC.
@@ -42,6 +42,13 @@ def fresh_folder(spark: SparkSession, label: str) -> str:
     return f"{shared_root(spark)}/chronofeat/{label}-{uuid.uuid4().hex[:12]}"
 
 
+def settled(rows: DataFrame, label: str) -> DataFrame:
+    """Rows written to shared storage and read back: they stay the same while the tables they came from are rewritten."""
+    folder = fresh_folder(rows.sparkSession, label)
+    rows.write.parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+
+
 def lasting_folder(spark: SparkSession, name: str) -> str:
     """A folder under the shared root that later runs find again by its name."""
     return f"{shared_root(spark)}/chronofeat/{name}"
