@@ -23,6 +23,15 @@ def _seconds_between(later: Column, earlier: Column) -> Column:
 # ---------------------------------------------------------------- current versions
 
 
+def _version_order() -> Column:
+    """A version's columns, in the order that decides which version of an order is current."""
+    return F.struct(
+        "received_at",
+        F.col("chargeback_timestamp").isNotNull().alias("_has_cb"),
+        *["order_timestamp", "cpf", "chargeback_timestamp", "amount"],
+    )
+
+
 def current_version(raw: DataFrame) -> DataFrame:
     """One current row per order_id: the version with the greatest received_at.
 
@@ -31,15 +40,10 @@ def current_version(raw: DataFrame) -> DataFrame:
     (NULL lowest). ``n_rows`` counts every delivered row of the order. Rows
     without order_id are not orders and are skipped.
     """
-    version = F.struct(
-        F.col("received_at").alias("received_at"),
-        F.col("chargeback_timestamp").isNotNull().alias("_has_cb"),
-        *[F.col(c).alias(c) for c in ["order_timestamp", "cpf", "chargeback_timestamp", "amount"]],
-    )
     best = (
         raw.where(F.col("order_id").isNotNull())
         .groupBy("order_id")
-        .agg(F.max(version).alias("_v"), F.count(F.lit(1)).alias("n_rows"))
+        .agg(F.max(_version_order()).alias("_v"), F.count(F.lit(1)).alias("n_rows"))
     )
     return best.select(
         "order_id",
@@ -52,32 +56,11 @@ def current_version(raw: DataFrame) -> DataFrame:
     )
 
 
-def merge_current_versions(current: DataFrame, updates: DataFrame) -> DataFrame:
-    """Upsert a batch of raw rows into a current-orders table (same columns as
-    ``current_version``): the newer arrival wins and ``n_rows`` accumulates.
-
-    Merging is associative, so batches may arrive in any order: a version that
-    arrives late never replaces a newer one.
-    """
-    incoming = current_version(updates)
-    both = current.unionByName(incoming)
-    version = F.struct(
-        F.col("received_at").alias("received_at"),
-        F.col("chargeback_timestamp").isNotNull().alias("_has_cb"),
-        *[F.col(c).alias(c) for c in ["order_timestamp", "cpf", "chargeback_timestamp", "amount"]],
-    )
-    merged = both.groupBy("order_id").agg(
-        F.max(version).alias("_v"), F.sum("n_rows").alias("n_rows")
-    )
-    return merged.select(
-        "order_id",
-        "_v.order_timestamp",
-        "_v.cpf",
-        "_v.chargeback_timestamp",
-        "_v.amount",
-        "_v.received_at",
-        F.col("n_rows").cast("long").alias("n_rows"),
-    )
+def newest_of_versions(versions: DataFrame, *keys: str) -> DataFrame:
+    """Merge current versions of the same orders into one row for each ``keys``: the
+    newer arrival wins and ``n_rows`` adds up, in whatever order they come."""
+    best = versions.groupBy(*keys).agg(F.max(_version_order()).alias("_v"), F.sum("n_rows").alias("n_rows"))
+    return best.select(*keys, *[f"_v.{c}" for c in RAW_COLUMNS if c not in keys], "n_rows")
 
 
 def current_orders(raw: DataFrame) -> DataFrame:
@@ -187,17 +170,23 @@ def ingest_order_events(raw: DataFrame, typed_path: str, quarantine_path: str) -
 
 
 def daily_order_volume(raw: DataFrame) -> DataFrame:
-    """Per UTC order day: rows, distinct orders, distinct users, charged-back orders."""
-    t = parse_utc_timestamp("order_timestamp")
-    cb = parse_utc_timestamp("chargeback_timestamp")
-    rows = raw.select(
-        F.to_date(t).alias("order_date"), "order_id", "cpf", F.when(cb.isNotNull(), F.col("order_id")).alias("_cb_order")
-    ).where(F.col("order_date").isNotNull())
-    return rows.groupBy("order_date").agg(
-        F.count(F.lit(1)).alias("rows"),
+    """Per UTC order day: rows, distinct orders, distinct users, charged-back orders.
+
+    Rows are first reduced to one for each (day, order, user); the distinct counts
+    then copy those instead of every delivered row.
+    """
+    charged_back = parse_utc_timestamp("chargeback_timestamp").isNotNull()
+    per_order = (
+        raw.select(F.to_date(parse_utc_timestamp("order_timestamp")).alias("order_date"), "order_id", "cpf", charged_back.alias("_back"))
+        .where(F.col("order_date").isNotNull())
+        .groupBy("order_date", "order_id", "cpf")
+        .agg(F.count(F.lit(1)).alias("_rows"), F.max("_back").alias("_back"))
+    )
+    return per_order.groupBy("order_date").agg(
+        F.sum("_rows").alias("rows"),
         F.countDistinct("order_id").alias("orders"),
         F.countDistinct("cpf").alias("users"),
-        F.countDistinct("_cb_order").alias("charged_back_orders"),
+        F.countDistinct(F.when(F.col("_back"), F.col("order_id"))).alias("charged_back_orders"),
     )
 
 
@@ -299,15 +288,6 @@ def _raw(spark, tables_dir: str) -> DataFrame:
     return load_table(spark, tables_dir, "order_events")
 
 
-def order_events_current_version(spark, tables_dir: str) -> DataFrame:
-    """Merge the export into a fresh current-orders table; return it."""
-    from chronofeat.session import fresh_folder
-
-    path = fresh_folder(spark, "current_orders")
-    current_version(_raw(spark, tables_dir)).write.parquet(path)
-    return spark.read.parquet(path)
-
-
 def order_events_duplicate_report(spark, tables_dir: str) -> DataFrame:
     return duplicate_report(_raw(spark, tables_dir))
 

@@ -63,9 +63,12 @@ def publish_online(history: DataFrame, counts: list[str], feature_set: str) -> D
 
 
 def feature_state_as_of(history: DataFrame, counts: list[str], as_of: dt.datetime) -> DataFrame:
-    """Each cpf's state in force at ``as_of``: its newest row with timestamp <= as_of."""
+    """Each cpf's state in force at ``as_of``: its newest row with timestamp <= as_of.
+
+    Later day partitions are not read.
+    """
     return state_as_of(
-        history.select("cpf", "timestamp", *counts),
+        history.where(partition_range_filter(dt.date(1, 1, 1), as_of.date())).select("cpf", "timestamp", *counts),
         ["cpf"],
         "timestamp",
         F.lit(as_of).cast("timestamp"),

@@ -11,21 +11,22 @@ from pyspark.sql import SparkSession
 from chronofeat.session import folder_exists
 
 
-def _numbers(spark: SparkSession, root: str) -> list[int]:
+def numbers(spark: SparkSession, root: str, prefix: str = "version=") -> list[int]:
+    """Numbers of the folders in ``root`` that are named ``prefix`` and a number, in ascending order."""
     if not folder_exists(spark, root):
         return []
     place = spark._jvm.org.apache.hadoop.fs.Path(root)
     found = place.getFileSystem(spark._jsc.hadoopConfiguration()).listStatus(place)
     names = [entry.getPath().getName() for entry in found]
-    return sorted(int(name.removeprefix("version=")) for name in names if name.startswith("version="))
+    return sorted(int(name.removeprefix(prefix)) for name in names if name.startswith(prefix))
 
 
 def new_version(spark: SparkSession, root: str) -> str:
     """Folder for the version after all others, finished or not."""
-    return f"{root}/version={max(_numbers(spark, root), default=0) + 1}"
+    return f"{root}/version={max(numbers(spark, root), default=0) + 1}"
 
 
 def newest_version(spark: SparkSession, root: str, finished: str = "_SUCCESS") -> str | None:
     """Folder of the newest version that holds the file ``finished``, or None."""
-    folders = [f"{root}/version={number}" for number in reversed(_numbers(spark, root))]
+    folders = [f"{root}/version={number}" for number in reversed(numbers(spark, root))]
     return next((folder for folder in folders if folder_exists(spark, f"{folder}/{finished}")), None)

@@ -4,6 +4,7 @@ import datetime as dt
 
 import pytest
 
+from chronofeat.plans.current_orders import read_orders
 from chronofeat.plans.states import ORDER_COUNTS
 from chronofeat.session import fresh_folder
 from chronofeat.streaming import feed, outcomes
@@ -95,7 +96,7 @@ def test_versions_merge_over_runs(spark, land):
     first, newer, older = row("a", "x", day(0), day(2)), row("a", "x", day(0), day(5), day(4)), row("a", "x", day(0), day(1))
     for rows in ([first, row("b", "y", day(0), day(1))], [newer], [older, older], []):
         feed.current_version_stream(spark, land(rows), f"{root}/table", f"{root}/checkpoint")
-    got = {r["order_id"]: (r["received_at"], r["chargeback_timestamp"], r["n_rows"]) for r in feed.read_current_version(spark, f"{root}/table").collect()}
+    got = {r["order_id"]: (r["received_at"], r["chargeback_timestamp"], r["n_rows"]) for r in read_orders(spark, f"{root}/table").collect()}
     assert got == {"a": (day(5), f"{day(4)}", 4), "b": (day(1), None, 1)}
 
 
