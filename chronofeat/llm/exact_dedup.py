@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chronofeat.llm.frames import small_side, stored, without
+from chronofeat.llm.frames import free_name, small_side, stored
 from chronofeat.llm.textbytes import LOWER, slices, text_bytes
 
 CHUNK_BITS = 11  # chunks of 2 KB on average
@@ -126,7 +126,8 @@ def _marked(rows: DataFrame, hash_bits: int) -> DataFrame:
 
 def drop_duplicates(docs: DataFrame) -> DataFrame:
     """The documents that stay, with all their columns; of equal texts the one with the largest ``doc_id``."""
-    numbered = stored(without(docs, ["dedup_row"]).withColumn("dedup_row", F.monotonically_increasing_id()), "dedup-input")
-    rows = numbered.select(F.col("dedup_row").alias("row"), "doc_id", "text")
-    copies = stored(_marked(rows, 64).where("not kept").select(F.col("row").alias("dedup_row")), "dedup-copies")
-    return numbered.join(small_side(copies, 1_000_000), "dedup_row", "left_anti").drop("dedup_row")
+    row = free_name(docs, "dedup_row")
+    numbered = stored(docs.withColumn(row, F.monotonically_increasing_id()), "dedup-input")
+    rows = numbered.select(F.col(row).alias("row"), "doc_id", "text")
+    copies = stored(_marked(rows, 64).where("not kept").select(F.col("row").alias(row)), "dedup-copies")
+    return numbered.join(small_side(copies, 1_000_000), row, "left_anti").select(docs.columns)

@@ -18,6 +18,14 @@ def without(df: DataFrame, names: Iterable[str]) -> DataFrame:
     return df.drop(*names)
 
 
+def free_name(df: DataFrame, name: str) -> str:
+    """``name``, with underscores added until no column of ``df`` is called so."""
+    taken = {column.lower() for column in df.columns}
+    while name.lower() in taken:
+        name += "_"
+    return name
+
+
 def stored(df: DataFrame, label: str) -> DataFrame:
     """Write ``df`` under the shared folder and read it back.
 

@@ -9,6 +9,7 @@ documents.
 
 from __future__ import annotations
 
+from base64 import b64encode
 from collections.abc import Iterator
 from typing import NamedTuple
 
@@ -17,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chronofeat.llm.frames import without
+from chronofeat.llm.frames import free_name, without
 from chronofeat.llm.textbytes import slices, text_bytes
 
 WINDOW = 256
@@ -107,12 +108,24 @@ def fit(windows: np.ndarray, labels: np.ndarray, languages: list[str], epochs: i
     return net
 
 
-def train_language_model(labelled: DataFrame, per_language: int = 1500, seed: int = 5) -> ByteConvNet | None:
+def noise_windows(count: int, seed: int) -> np.ndarray:
+    """Windows of what is no language: random bytes, encoded data or numbers, at least a quarter full."""
+    rng = np.random.default_rng(seed)
+    alphabets = [np.arange(1, 256), np.frombuffer(b64encode(bytes(range(256))), np.uint8), np.frombuffer(b"0123456789abcdef ", np.uint8)]
+    windows = np.stack([rng.choice(alphabets[n % len(alphabets)], WINDOW) for n in range(count)]).astype(np.uint8)
+    return np.where(np.arange(WINDOW) < rng.integers(WINDOW // 4, WINDOW + 1, (count, 1)), windows, 0).astype(np.uint8)
+
+
+def train_language_model(
+    labelled: DataFrame, per_language: int = 1500, seed: int = 5, noise: bool = False
+) -> ByteConvNet | None:
     """Fit a network to (doc_id, text, lang).
 
     About ``per_language`` documents of each language are drawn by a hash of
     their ids, and one window of each is learned from. Rows without text or
-    language are left out; None if no row is left.
+    language are left out; None if no row is left. With ``noise`` the network also
+    learns to tell random bytes, encoded data and numbers from all languages; it
+    then predicts ``und`` for texts that look more like those.
     """
     usable = labelled.where("lang is not null and length(text) > 0")
     counts = {row["lang"]: row["count"] for row in usable.groupBy("lang").count().collect()}  # a row for each language
@@ -131,14 +144,20 @@ def train_language_model(labelled: DataFrame, per_language: int = 1500, seed: in
     languages = sorted(counts)
     parts = [row["part"].encode()[:WINDOW].ljust(WINDOW, b"\0") for row in sample]
     windows = np.frombuffer(b"".join(parts), np.uint8).reshape(-1, WINDOW)
-    return fit(windows, np.array([languages.index(row["lang"]) for row in sample], np.int64), languages, seed=seed)
+    labels = np.array([languages.index(row["lang"]) for row in sample], np.int64)
+    if noise:
+        extra = max(1, len(windows) // len(languages))
+        windows = np.concatenate([windows, noise_windows(extra, seed)])
+        labels = np.concatenate([labels, np.full(extra, len(languages))])
+        languages = [*languages, UNKNOWN]
+    return fit(windows, labels, languages, seed=seed)
 
 
-def _classify(net: ByteConvNet):
+def _classify(net: ByteConvNet, text_column: str):
     def classify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         names = np.array(net.languages, object)
         for batch in batches:
-            data, offsets = text_bytes(batch.column("language_text"))
+            data, offsets = text_bytes(batch.column(text_column))
             best, score = np.zeros(len(offsets) - 1, np.int64), np.zeros(len(offsets) - 1)
             for low, high in slices(offsets, 1 << 18):
                 own = offsets[low : high + 1] - offsets[low]
@@ -148,9 +167,9 @@ def _classify(net: ByteConvNet):
                     np.add.at(total, text[at : at + 1024], net.probabilities(windows[at : at + 1024]))
                 mean = total / np.maximum(np.bincount(text, minlength=high - low), 1)[:, None]
                 best[low:high], score[low:high] = mean.argmax(1), np.minimum(mean.max(1), 1)
-            unknown = batch.column("language_text").is_null().to_numpy(zero_copy_only=False)
-            columns = [c for name, c in zip(batch.schema.names, batch.columns, strict=True) if name != "language_text"]
-            names_out = [name for name in batch.schema.names if name != "language_text"]
+            unknown = batch.column(text_column).is_null().to_numpy(zero_copy_only=False)
+            columns = [c for name, c in zip(batch.schema.names, batch.columns, strict=True) if name != text_column]
+            names_out = [name for name in batch.schema.names if name != text_column]
             predicted = pa.array(np.where(unknown, UNKNOWN, names[best]).tolist(), pa.string())
             yield pa.record_batch(
                 [*columns, predicted, pa.array(np.where(unknown, 0.0, score))], [*names_out, *LANGUAGE_COLUMNS]
@@ -171,4 +190,5 @@ def identify_languages(docs: DataFrame, net: ByteConvNet | None) -> DataFrame:
         return plain.withColumns({"lang_pred": F.lit(UNKNOWN), "score": F.lit(0.0)})
     readable = F.when(F.col("text").rlike(r"\p{L}"), F.col("text"))
     schema = plain.select("*", F.lit("").alias("lang_pred"), F.lit(0.0).alias("score")).schema
-    return plain.withColumn("language_text", readable).mapInArrow(_classify(net), schema)
+    text_column = free_name(plain, "language_text")
+    return plain.withColumn(text_column, readable).mapInArrow(_classify(net, text_column), schema)

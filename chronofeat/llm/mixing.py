@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from chronofeat.llm.frames import small_side, stored, without, word_count
+from chronofeat.llm.frames import free_name, small_side, stored, without, word_count
 
 #: Documents of a source are dealt to this many hash ranges to find the sample's end.
 HASH_BITS = 12
@@ -115,21 +115,22 @@ def mix_sources(
     )
     sources = measured.groupBy("source").agg(F.sum("size").alias("source_size"))
     targets = stored(source_targets(cyclic_weights(sources, weights), budget_share, max_epochs), "mix-targets")
+    own = free_name(sized, "mix_plan")
     plan = stored(_sample_ends(measured, targets, max_epochs), "mix-plan").select(
-        F.struct("source", "source_size", "target", "whole", "last_range", "last_place").alias("mix_plan")
+        F.struct("source", "source_size", "target", "whole", "last_range", "last_place").alias(own)
     )
     at = F.shiftrightunsigned(place, 64 - HASH_BITS)
-    sampled = (at < F.col("mix_plan.last_range")) | (
-        (at == F.col("mix_plan.last_range")) & (place <= F.col("mix_plan.last_place"))
+    sampled = (at < F.col(f"{own}.last_range")) | (
+        (at == F.col(f"{own}.last_range")) & (place <= F.col(f"{own}.last_place"))
     )
-    repeats = F.col("mix_plan.whole") + F.coalesce(sampled, F.lit(False)).cast("long")
+    repeats = F.col(f"{own}.whole") + F.coalesce(sampled, F.lit(False)).cast("long")
     return (
-        sized.join(small_side(plan, 100_000), F.col("source").eqNullSafe(F.col("mix_plan.source")))
-        .withColumn("source_size", F.col("mix_plan.source_size"))
-        .withColumn("target", F.col("mix_plan.target"))
+        sized.join(small_side(plan, 100_000), F.col("source").eqNullSafe(F.col(f"{own}.source")))
+        .withColumn("source_size", F.col(f"{own}.source_size"))
+        .withColumn("target", F.col(f"{own}.target"))
         .withColumn("repeats", repeats)
         .withColumn("taken", F.col("repeats") * F.col("size"))
-        .drop("mix_plan")
+        .drop(own)
     )
 
 

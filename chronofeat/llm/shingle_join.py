@@ -31,7 +31,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from chronofeat.llm.components import connected_components
-from chronofeat.llm.frames import small_side, stored, without
+from chronofeat.llm.frames import free_name, small_side, stored
 from chronofeat.llm.textbytes import LOWER, Words, mixed, run_hashes, slices, text_bytes
 
 SHINGLE = 5
@@ -313,8 +313,9 @@ def drop_near_duplicates(docs: DataFrame) -> DataFrame:
 
     Documents without words are no copies of each other and stay.
     """
-    numbered = stored(without(docs, ["near_row"]).withColumn("near_row", F.monotonically_increasing_id()), "near-input")
-    linked = _linked(numbered.select(F.col("near_row").alias("row"), "doc_id", "text")).where("component is not null")
+    row = free_name(docs, "near_row")
+    numbered = stored(docs.withColumn(row, F.monotonically_increasing_id()), "near-input")
+    linked = _linked(numbered.select(F.col(row).alias("row"), "doc_id", "text")).where("component is not null")
     keepers = linked.groupBy("component").agg(F.min(F.struct("doc_id", "row")).alias("keeper"), F.count(F.lit(1)).alias("n"))
-    copies = linked.join(keepers.where("n > 1"), "component").where("row <> keeper.row").select(F.col("row").alias("near_row"))
-    return numbered.join(small_side(stored(copies, "near-copies"), 1_000_000), "near_row", "left_anti").drop("near_row")
+    copies = linked.join(keepers.where("n > 1"), "component").where("row <> keeper.row").select(F.col("row").alias(row))
+    return numbered.join(small_side(stored(copies, "near-copies"), 1_000_000), row, "left_anti").select(docs.columns)
