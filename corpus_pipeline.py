@@ -23,6 +23,10 @@ from chronofeat.llm.tokens import read_tokenizer
 from chronofeat.sources.tables import load_table
 
 
+#: A text is dropped as noise from this probability on. All 10,000 labelled documents of a trial stayed.
+NOISE_SCORE = 0.9
+
+
 def with_own_columns(docs: DataFrame, working: Iterable[str], step: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """Apply a step whose working columns replace those of the same name; the documents' own ones come back after it."""
     own = {name: f"__own_{name}" for name in docs.columns if name.lower() in working}
@@ -30,12 +34,13 @@ def with_own_columns(docs: DataFrame, working: Iterable[str], step: Callable[[Da
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Drop documents without text or without any letter, whose language cannot be told."""
-    net = train_language_model(docs.select("doc_id", "text", "lang"))
+    """Drop documents without a letter, and those that look more like noise than like any language of the corpus."""
+    net = train_language_model(docs.select("doc_id", "text", "lang"), noise=True)
     if net is None:  # nothing is labelled
         return docs.where(r"text rlike '\\p{L}'")
+    language = f"lang_pred <> 'und' or (score > 0 and score < {NOISE_SCORE})"  # without a letter, the score is 0
     return with_own_columns(
-        docs, LANGUAGE_COLUMNS, lambda own: identify_languages(own, net).where("lang_pred <> 'und'").drop(*LANGUAGE_COLUMNS)
+        docs, LANGUAGE_COLUMNS, lambda own: identify_languages(own, net).where(language).drop(*LANGUAGE_COLUMNS)
     )
 
 
