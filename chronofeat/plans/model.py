@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from chronofeat.plans.states import CHARGEBACK_COUNTS, ORDER_COUNTS
 from chronofeat.plans.training import raw_direct_training_set
+from chronofeat.session import settled
 
 FEATURES = [*ORDER_COUNTS, *CHARGEBACK_COUNTS]
 
@@ -55,7 +56,7 @@ def train_and_score(
     """Train on orders placed before ``train_before``, save the model, score the
     orders placed from ``train_before`` through ``score_until`` and return the
     scores with the held-out ROC area."""
-    rows = raw_direct_training_set(raw)
+    rows = settled(raw_direct_training_set(raw), "model_rows")  # read by every pass of the fit, and to score
     day = F.to_date("timestamp")
     train = rows.where(day < F.lit(train_before))
     test = rows.where(day.between(F.lit(train_before), F.lit(score_until)))
