@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from chronofeat.llm.exact_dedup import drop_duplicates
 from chronofeat.llm.frames import stored
-from chronofeat.llm.language_id import LANGUAGE_COLUMNS, identify_languages, train_language_model
+from chronofeat.llm.language_id import LANGUAGE_COLUMNS, WINDOW, identify_languages, train_language_model
 from chronofeat.llm.mixing import MIX_COLUMNS, mix_sources, repeated
 from chronofeat.llm.packing import pack_documents
 from chronofeat.llm.queries import SOURCE_WEIGHTS
@@ -23,8 +23,9 @@ from chronofeat.llm.tokens import read_tokenizer
 from chronofeat.sources.tables import load_table
 
 
-#: A text is dropped as noise from this probability on. All 10,000 labelled documents of a trial stayed.
+#: A text is dropped as noise from this probability on, if it is as long as the noise that was learned from.
 NOISE_SCORE = 0.9
+NOISE_BYTES = WINDOW // 4
 
 
 def with_own_columns(docs: DataFrame, working: Iterable[str], step: Callable[[DataFrame], DataFrame]) -> DataFrame:
@@ -38,7 +39,8 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, tables_dir: str)
     net = train_language_model(docs.select("doc_id", "text", "lang"), noise=True)
     if net is None:  # nothing is labelled
         return docs.where(r"text rlike '\\p{L}'")
-    language = f"lang_pred <> 'und' or (score > 0 and score < {NOISE_SCORE})"  # without a letter, the score is 0
+    unsure = f"score < {NOISE_SCORE} or octet_length(text) < {NOISE_BYTES}"
+    language = f"lang_pred <> 'und' or (score > 0 and ({unsure}))"  # without a letter, the score is 0
     return with_own_columns(
         docs, LANGUAGE_COLUMNS, lambda own: identify_languages(own, net).where(language).drop(*LANGUAGE_COLUMNS)
     )
