@@ -34,7 +34,7 @@ def test_whole_run(spark, make_docs, tmp_path):
     rows = [(n, prose(GERMAN if n % 2 else ENGLISH, n), "de" if n % 2 else "en", "ab"[n % 3 == 0]) for n in range(120)]
     near = rows[4][1] + " theend"
     data = [b64encode(random.Random(n).randbytes(300)).decode() for n in range(3)]
-    odd = [(200, rows[2][1].upper(), "en", "a"), (201, near, "en", "a"), (202, None, None, None), (203, "12 34!", None, "a")]
+    odd = [(200, rows[2][1].upper(), "en", "a"), (201, near, "en", "a"), (202, None, None, None), (203, "12 34!", None, "a"), (204, "No. 4566 0956 5816", "en", "a")]
     make_docs([*rows, *odd, *[(300 + n, text, None, "b") for n, text in enumerate(data)]]).write.parquet(f"{tmp_path}/documents.parquet")
 
     docs = spark.read.parquet(f"{tmp_path}/documents.parquet")
@@ -42,7 +42,7 @@ def test_whole_run(spark, make_docs, tmp_path):
     for _, stage in STAGES[:3]:
         docs = stage(spark, docs, str(tmp_path))
         left.append({row["doc_id"] for row in docs.select("doc_id").collect()})
-    everything = set(range(120)) | {200, 201}
+    everything = set(range(120)) | {200, 201, 204}
     assert left == [everything, everything - {2}, everything - {2, 201}]
 
     pieces = run(spark, str(tmp_path)).collect()
