@@ -1,105 +1,102 @@
 """Give each order of the feed its final outcome, once.
 
 An order is charged back if a row with its chargeback arrives within a time limit
-from the order's own first arrival, and clean if the limit passes without one.
-Both sides wait in keyed stream state: a timer per order, run by the feed's own
-clock (the newest arrival), decides it when nothing more comes.
+from the order's own first arrival, and clean if the limit passes without one. The
+clock is the feed's own, its newest arrival.
+
+Each micro-batch is reduced to one row per order, stored under its batch id. What
+these rows say with the new batch and what they said without it tells which orders
+it decides. All of this is plain aggregation, and a batch that is replayed after a
+failure replaces its own rows.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Sequence
 
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from chronofeat.functions.parsing import parse_utc_timestamp
 from chronofeat.plans.states import ORDER_COUNTS
+from chronofeat.session import folder_exists
 from chronofeat.streaming.feed import read_feed, run_to_end
 
 LIMIT_DAYS = 90
-_MICROS_PER_DAY = 86_400_000_000
-
-
-def _decider(limit: int, carried: Sequence[str]):
-    """State of an order: its first arrival, whether it is decided, and what is carried from its first row."""
-    names = ["order_id", "first", "charged_back", "chargeback", "decided", *carried]
-
-    def decide(key: tuple, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        def done(first: int, chargeback: int | None, at: int, row: Sequence) -> pd.DataFrame:
-            # Rows that come later find the order decided; what was carried is not needed any more.
-            state.update((first, True, *[None] * len(carried)))
-            return pd.DataFrame([(key[0], first, chargeback is not None, chargeback, at, *row)], columns=names, dtype=object)
-
-        if key[0] is None:  # no order, but its arrival moves the clock
-            return
-        if state.hasTimedOut:
-            first, _, *row = state.get
-            yield done(first, None, first + limit, row)
-            return
-        rows = [row for frame in frames for row in frame[["received", "chargeback", *carried]].itertuples(index=False, name=None)]
-        if state.exists:
-            first, decided, *row = state.get
-            if decided:
-                return
-        else:
-            first, _, *row = min(rows, key=lambda row: row[0])
-            row = [None if pd.isna(value) else value for value in row]
-        within = [(at, int(back)) for at, back, *_ in rows if not pd.isna(back) and at <= first + limit]
-        if within:
-            at, chargeback = min(within)
-            yield done(first, chargeback, at, row)
-        elif max(at for at, *_ in rows) > first + limit:
-            yield done(first, None, first + limit, row)
-        else:
-            state.update((first, False, *row))
-            state.setTimeoutTimestamp(max((first + limit) // 1000, state.getCurrentWatermarkMs() + 1))
-
-    return decide
-
-
-def order_outcomes(feed: DataFrame, carried: Sequence[str] = (), limit_days: int = LIMIT_DAYS) -> DataFrame:
-    """Outcomes of a stream of raw order rows that come in the order of their arrival.
 
-    Columns: order_id, first_received_at, charged_back, chargeback_timestamp,
-    decided_at, and ``carried``, copied from the order's first row. Rows without an order_id are ignored. An order_id comes
-    out at most once; its key stays in the state for that.
+
+def order_facts(rows: DataFrame, carried: Sequence[str] = ()) -> DataFrame:
+    """Per order_id its first row (arrival and ``carried``), its first chargeback and its last arrival.
+
+    Rows without an order_id are kept as one: their arrival moves the clock.
     """
-    types = dict(feed.dtypes)
-    more = "".join(f", {name} {types[name]}" for name in carried)
-    rows = feed.withWatermark("received_at", "0 seconds").select(
-        "order_id",
-        "received_at",
-        F.unix_micros("received_at").alias("received"),
-        F.unix_micros(parse_utc_timestamp("chargeback_timestamp")).alias("chargeback"),
-        *carried,
+    back = parse_utc_timestamp("chargeback_timestamp")
+    return rows.groupBy("order_id").agg(
+        F.min(F.struct("received_at", *carried)).alias("first"),
+        F.min(F.when(back.isNotNull(), F.struct("received_at", back.alias("chargeback")))).alias("back"),
+        F.max("received_at").alias("last"),
     )
-    decided = rows.groupBy("order_id").applyInPandasWithState(
-        _decider(limit_days * _MICROS_PER_DAY, carried),
-        f"order_id string, first long, charged_back boolean, chargeback long, decided long{more}",
-        f"first long, decided boolean{more}",
-        "append",
-        GroupStateTimeout.EventTimeTimeout,
+
+
+def newly_decided(facts: DataFrame, batch_id: int, carried: Sequence[str] = (), limit_days: int = LIMIT_DAYS) -> DataFrame:
+    """Outcomes of the orders that batch ``batch_id`` decides; ``facts`` are those of all batches so far.
+
+    Columns: order_id, first_received_at, charged_back, chargeback_timestamp,
+    decided_at, and ``carried``, copied from the order's first row. What is decided stays so,
+    whatever arrives later, so an order_id comes out at most once.
+    """
+    earlier = F.col("batch_id") < batch_id
+    clock, clock_before = facts.agg(F.max("last"), F.max(F.when(earlier, F.col("last")))).first()
+    orders = facts.where("order_id is not null").groupBy("order_id").agg(
+        F.min("first").alias("first"),
+        F.min("back").alias("back"),
+        F.min(F.when(earlier, F.col("first.received_at"))).alias("first_before"),
+        F.min(F.when(earlier, F.col("back.received_at"))).alias("back_before"),
     )
-    return decided.select(
+
+    def deadline(first: str) -> Column:
+        return F.col(first) + F.make_dt_interval(hours=F.lit(24 * limit_days))
+
+    in_time = F.coalesce(F.col("back.received_at") <= deadline("first.received_at"), F.lit(False))
+    decided = in_time | (deadline("first.received_at") < F.lit(clock))
+    decided_before = (F.col("back_before") <= deadline("first_before")) | (deadline("first_before") < F.lit(clock_before))
+    return orders.where(decided & ~F.coalesce(decided_before, F.lit(False))).select(
         "order_id",
-        F.timestamp_micros("first").alias("first_received_at"),
-        "charged_back",
-        F.timestamp_micros("chargeback").alias("chargeback_timestamp"),
-        F.timestamp_micros("decided").alias("decided_at"),
-        *carried,
+        F.col("first.received_at").alias("first_received_at"),
+        in_time.alias("charged_back"),
+        F.when(in_time, F.col("back.chargeback")).alias("chargeback_timestamp"),
+        F.when(in_time, F.col("back.received_at")).otherwise(deadline("first.received_at")).alias("decided_at"),
+        *[f"first.{name}" for name in carried],
     )
 
 
+def _decide_to_end(
+    feed: DataFrame, out: str, checkpoint: str, carried: Sequence[str] = (), prepare: Callable[[DataFrame], DataFrame] = lambda rows: rows
+) -> None:
+    """Append the outcomes that the new files decide to the table ``out``; what is known of the orders lies under ``checkpoint``."""
+    spark, facts, decided = feed.sparkSession, f"{checkpoint}/facts", f"{checkpoint}/decided"
+
+    def take_batch(batch: DataFrame, batch_id: int) -> None:
+        order_facts(prepare(batch), carried).write.mode("overwrite").parquet(f"{facts}/batch_id={batch_id}")
+        found = newly_decided(batch.sparkSession.read.parquet(facts), batch_id, carried)
+        found.write.mode("overwrite").parquet(f"{decided}/batch_id={batch_id}")
+
+    writer = feed.writeStream.foreachBatch(take_batch).option("checkpointLocation", f"{checkpoint}/feed")
+    writer.trigger(availableNow=True).start().awaitTermination()
+    if folder_exists(spark, decided):
+        # Only finished batches get here, each once.
+        schema = spark.read.option("recursiveFileLookup", True).parquet(decided).schema
+        rows = spark.readStream.schema(schema).option("recursiveFileLookup", True).parquet(decided)
+        run_to_end(rows, out, f"{checkpoint}/out")
+
+
 def outcomes_stream(spark: SparkSession, landing: str, out: str, checkpoint: str) -> None:
     """Append the outcomes that the new files decide to the table ``out``."""
-    run_to_end(order_outcomes(read_feed(spark, landing)), out, checkpoint)
+    _decide_to_end(read_feed(spark, landing), out, checkpoint)
 
 
-def labelled_orders(feed: DataFrame, online: DataFrame) -> DataFrame:
-    """Training rows from the stream: each order with its user's online state at its arrival, once its outcome is known.
+def with_online_state(orders: DataFrame, online: DataFrame) -> DataFrame:
+    """Raw order rows with their user's online state at their arrival.
 
     ``online`` has one state per user. A state that is newer than the order's
     arrival was not served to it, so it counts as none, as does a missing one:
@@ -107,12 +104,13 @@ def labelled_orders(feed: DataFrame, online: DataFrame) -> DataFrame:
     """
     state = online.select(F.col("cpf").alias("_user"), F.col("timestamp").alias("state_timestamp"), *ORDER_COUNTS)
     served = (F.col("cpf") == F.col("_user")) & (F.col("state_timestamp") <= F.col("received_at"))
-    enriched = feed.join(state, served, "left").withColumns({name: F.coalesce(name, F.lit(0)) for name in ORDER_COUNTS})
-    return order_outcomes(
-        enriched.withColumn("state_timestamp", F.col("state_timestamp").cast("string")), ["cpf", "order_timestamp", "amount", "state_timestamp", *ORDER_COUNTS]
-    ).withColumn("state_timestamp", F.col("state_timestamp").cast("timestamp"))
+    return orders.join(state, served, "left").drop("_user").withColumns({name: F.coalesce(name, F.lit(0)) for name in ORDER_COUNTS})
 
 
 def labelled_orders_stream(spark: SparkSession, landing: str, online: DataFrame, out: str, checkpoint: str) -> None:
-    """Append the training rows that the new files complete to the table ``out``; orders take the online state of this run."""
-    run_to_end(labelled_orders(read_feed(spark, landing), online), out, checkpoint)
+    """Append training rows to the table ``out``: each order with its user's online state at its arrival, once its outcome is known.
+
+    Orders take the online state of the run in which they arrive.
+    """
+    carried = ["cpf", "order_timestamp", "amount", "state_timestamp", *ORDER_COUNTS]
+    _decide_to_end(read_feed(spark, landing), out, checkpoint, carried, lambda orders: with_online_state(orders, online))

@@ -3,6 +3,7 @@
 import datetime as dt
 
 import pytest
+from pyspark.sql import functions as F
 
 from chronofeat.plans.current_orders import read_orders
 from chronofeat.plans.states import ORDER_COUNTS
@@ -76,6 +77,15 @@ def test_orders_keep_the_state_they_arrived_with(spark, land):
     }
 
 
+def test_a_replayed_batch_decides_the_same_orders(spark):
+    facts = None
+    for n, rows in enumerate(STEPS[:3]):
+        part = outcomes.order_facts(raw_frame(spark, rows)).withColumn("batch_id", F.lit(n))
+        facts = part if facts is None else facts.unionByName(part)
+    found = [{r["order_id"] for r in outcomes.newly_decided(facts.where(F.col("batch_id") <= n), n).collect()} for n in (0, 1, 2, 2)]
+    assert found == [{"twice"}, {"back"}, {"clean"}, {"clean"}]
+
+
 def test_watermark_drops_late_rows(spark, land):
     root = fresh_folder(spark, "daily")
     steps = [
