@@ -28,11 +28,13 @@ LIMIT_DAYS = 90
 def order_facts(rows: DataFrame, carried: Sequence[str] = ()) -> DataFrame:
     """Per order_id its first row (arrival and ``carried``), its first chargeback and its last arrival.
 
-    Rows without an order_id are kept as one: their arrival moves the clock.
+    Of rows that arrived together the most complete one is the first. Rows without an
+    order_id are kept as one: their arrival moves the clock.
     """
+    missing = sum((F.col(name).isNull().cast("int") for name in carried), F.lit(0))
     back = parse_utc_timestamp("chargeback_timestamp")
     return rows.groupBy("order_id").agg(
-        F.min(F.struct("received_at", *carried)).alias("first"),
+        F.min(F.struct("received_at", missing.alias("missing"), *carried)).alias("first"),
         F.min(F.when(back.isNotNull(), F.struct("received_at", back.alias("chargeback")))).alias("back"),
         F.max("received_at").alias("last"),
     )

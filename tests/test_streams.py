@@ -86,6 +86,12 @@ def test_a_replayed_batch_decides_the_same_orders(spark):
     assert found == [{"twice"}, {"back"}, {"clean"}, {"clean"}]
 
 
+def test_the_most_complete_of_simultaneous_rows_counts_as_first(spark):
+    rows = [row("a", user, day(0), day(1)) for user in (None, "x", None)]
+    facts = outcomes.order_facts(raw_frame(spark, rows), ["cpf", "amount"]).first()
+    assert (facts["first"]["received_at"], facts["first"]["cpf"], facts["first"]["amount"]) == (day(1), "x", "10.00")
+
+
 def test_watermark_drops_late_rows(spark, land):
     root = fresh_folder(spark, "daily")
     steps = [
