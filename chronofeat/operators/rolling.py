@@ -17,11 +17,14 @@ the dense key x day grid is never built. The plan is:
 4. output days are bounded to the run, then compacted to change-only rows.
 
 Per key the window input is bounded by (number of days x (windows + 2)), not by
-the number of events, so the window stage is safe for skewed keys.
+the number of events, so the window stage is safe for skewed keys. Callers that
+know how many rows they bring say so (``expected_rows``); large inputs then go to
+more tasks, and the memory of one task stays the same.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
@@ -33,6 +36,8 @@ from chronofeat.functions.parsing import date_of_day, day_number, day_start
 from chronofeat.operators.compaction import keep_changes
 
 SUPPORTED = ("count", "sum", "min", "max", "avg")
+#: Rows that one task merges and sorts for the window frames, in some 300 MB of memory.
+ROWS_PER_TASK = 1_500_000
 
 
 @dataclass(frozen=True)
@@ -148,15 +153,27 @@ def feature_names(aggs: Sequence[RollingAggregate], windows: Sequence[int]) -> l
     return [a.name(w) for w in windows for a in aggs]
 
 
+def _by_key(rows: DataFrame, keys: Sequence[str], expected_rows: int | None) -> DataFrame:
+    """Rows with each key in one partition, in as many partitions as ``expected_rows`` need.
+
+    Spark chooses the number for inputs that its usual tasks can hold.
+    """
+    tasks = math.ceil((expected_rows or 0) / ROWS_PER_TASK)
+    if tasks <= rows.sparkSession.sparkContext.defaultParallelism:
+        return rows.repartition(*keys)
+    return rows.repartition(tasks, *keys)
+
+
 def _windowed(
     rows: DataFrame,
     keys: Sequence[str],
     aggs: Sequence[RollingAggregate],
     windows: Sequence[int],
     specs,
+    expected_rows: int | None = None,
 ) -> DataFrame:
     """Merge rows per (key, day) and evaluate every window frame at each day."""
-    merged = rows.repartition(*keys).groupBy(*keys, "p").agg(
+    merged = _by_key(rows, keys, expected_rows).groupBy(*keys, "p").agg(
         *[_merge_expr(kind, name) for name, (kind, _) in specs.items()],
         *([F.max("_probe").alias("_probe")] if "_probe" in rows.columns else []),
     )
@@ -203,6 +220,7 @@ def rolling_history(
     start_day: int,
     end_day: int,
     anchor_keys: DataFrame | None = None,
+    expected_rows: int | None = None,
 ) -> DataFrame:
     """Change-only daily history of rolling aggregates for days [start_day, end_day].
 
@@ -210,9 +228,10 @@ def rolling_history(
     gets a row at ``start_day``; after that a row appears only on days where
     some value differs from the day before. Output columns: keys, timestamp
     (UTC midnight), the features window-major, year, month, day.
+    ``expected_rows`` is about how many events there are, if known.
     """
     partials = daily_partials(events, keys, time_col, aggs, start_day - max(windows), end_day - 1)
-    return history_of_partials(partials, keys, aggs, windows, start_day, end_day, anchor_keys)
+    return history_of_partials(partials, keys, aggs, windows, start_day, end_day, anchor_keys, expected_rows=expected_rows)
 
 
 def history_of_partials(
@@ -224,12 +243,14 @@ def history_of_partials(
     end_day: int,
     anchor_keys: DataFrame | None = None,
     changes_only: bool = True,
+    expected_rows: int | None = None,
 ) -> DataFrame:
     """``rolling_history`` from daily partials; a key and day may have several.
 
     Partials whose ``d`` is NULL only prove that the key exists. Without
     ``changes_only`` a key has a row on every day on which an event enters or
-    leaves a window, whether that changes a value or not.
+    leaves a window, whether that changes a value or not. ``expected_rows`` is
+    about how many partials there are, if known.
     """
     if end_day < start_day:
         raise ValueError("end_day is before start_day")
@@ -264,7 +285,8 @@ def history_of_partials(
     if anchor_keys is not None:
         rows = rows.unionByName(_anchor_rows(anchor_keys, keys, start_day, rows.schema, names))
 
-    valued = _windowed(rows, keys, aggs, windows, specs)
+    entries = len(windows) + 2  # rows made of a partial
+    valued = _windowed(rows, keys, aggs, windows, specs, expected_rows and expected_rows * entries)
     in_run = valued.where(F.col("p").between(start_day, end_day))
     out_names = feature_names(aggs, windows)
     kept = keep_changes(in_run, keys, "p", out_names, always=F.col("p") == start_day) if changes_only else in_run
@@ -299,13 +321,15 @@ def rolling_values_at(
     windows: Sequence[int],
     probes: DataFrame,
     probe_day: str = "probe_day",
+    expected_rows: int | None = None,
 ) -> DataFrame:
     """Rolling values at requested (key, day) points.
 
     ``probes`` holds distinct (keys, probe_day) pairs; the result has one row
     per probe with the features evaluated at UTC midnight of that day. The
     probes join the same per-key window pass as the events' daily partials, so
-    no key x day grid and no pairwise join is built.
+    no key x day grid and no pairwise join is built. ``expected_rows`` is about
+    how many events and probes there are, if known.
     """
     specs = _partial_specs(aggs)
     names = list(specs)
@@ -317,7 +341,7 @@ def rolling_values_at(
     marks = probes.select(
         *keys, F.col(probe_day).cast("int").alias("p"), *typed, F.lit(1).alias("_probe")
     )
-    valued = _windowed(data.unionByName(marks), keys, aggs, windows, specs)
+    valued = _windowed(data.unionByName(marks), keys, aggs, windows, specs, expected_rows)
     return valued.where(F.col("_probe") == 1).select(
         *keys, F.col("p").alias(probe_day), *feature_names(aggs, windows)
     )
