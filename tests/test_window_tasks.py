@@ -1,7 +1,18 @@
 """Large inputs go to more tasks, so that the memory of one task stays the same."""
 
+import pytest
+
 from chronofeat.operators import rolling
 from chronofeat.plans.feature_jobs import USER_ORDERS, build_history
+from chronofeat.plans.training import raw_direct_training_set
+
+
+@pytest.fixture
+def expected(monkeypatch):
+    """The numbers of rows that window passes are told to expect."""
+    told, by_key = [], rolling._by_key
+    monkeypatch.setattr(rolling, "_by_key", lambda rows, keys, n: told.append(n) or by_key(rows, keys, n))
+    return told
 
 
 def test_history_tasks_grow_with_the_events(fixture_raw, monkeypatch):
@@ -10,3 +21,8 @@ def test_history_tasks_grow_with_the_events(fixture_raw, monkeypatch):
     many = build_history(fixture_raw, USER_ORDERS, "2020-07-17")
     assert many.rdd.getNumPartitions() == 9 * 5  # an event enters once, leaves three windows and anchors its user
     assert sorted(many.collect()) == usual
+
+
+def test_training_rows_are_sized(fixture_raw, expected):
+    raw_direct_training_set(fixture_raw)
+    assert expected == [9 * 3]
