@@ -69,7 +69,9 @@ class NightlyStore:
     def _correct(self, fs: RollingFeatureSet, day: int) -> None:
         keys, events = list(fs.keys), self._events(fs).where(F.col("run") <= day)
         is_new = F.col("run") == day
-        first, before, last_run = events.agg(F.min("d"), F.min(F.when(~is_new, F.col("d"))), F.max(F.when(~is_new, F.col("run")))).first()
+        first, before, last_run, rows = events.agg(
+            F.min("d"), F.min(F.when(~is_new, F.col("d"))), F.max(F.when(~is_new, F.col("run"))), F.count(F.lit(1))
+        ).first()
         if first is None or first > day:
             return
         # An event before all others moves the start, at which every user has a row.
@@ -77,7 +79,8 @@ class NightlyStore:
 
         def states(parts: DataFrame, start: int) -> DataFrame:
             in_reach = F.when(F.col("d").between(start - max(fs.windows), day - 1), F.col("d"))
-            return history_of_partials(parts.drop("run").withColumn("d", in_reach), keys, fs.aggregates, fs.windows, start, day)
+            parts = parts.drop("run").withColumn("d", in_reach)
+            return history_of_partials(parts, keys, fs.aggregates, fs.windows, start, day, expected_rows=rows)
 
         corrected = states(events.join(touched, keys, "left_semi"), first)
         last_run = day - 1 if last_run is None else last_run

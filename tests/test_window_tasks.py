@@ -4,7 +4,9 @@ import pytest
 
 from chronofeat.operators import rolling
 from chronofeat.plans.feature_jobs import USER_ORDERS, build_history
+from chronofeat.plans.nightly import NightlyStore
 from chronofeat.plans.training import raw_direct_training_set
+from chronofeat.session import fresh_folder
 
 
 @pytest.fixture
@@ -26,3 +28,8 @@ def test_history_tasks_grow_with_the_events(fixture_raw, monkeypatch):
 def test_training_rows_are_sized(fixture_raw, expected):
     raw_direct_training_set(fixture_raw)
     assert expected == [9 * 3]
+
+
+def test_nightly_runs_are_sized(spark, fixture_raw, expected):
+    NightlyStore(spark, fresh_folder(spark, "sized")).refresh(fixture_raw, "2020-07-17")
+    assert expected and all(expected)
