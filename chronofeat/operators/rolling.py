@@ -234,6 +234,13 @@ def rolling_history(
     return history_of_partials(partials, keys, aggs, windows, start_day, end_day, anchor_keys, expected_rows=expected_rows)
 
 
+def reached_partials(partials: DataFrame, keys: Sequence[str], windows: Sequence[int], start_day: int, end_day: int) -> DataFrame:
+    """Partials in the windows of the midnights [start_day, end_day]; of all others one row per key, with ``d`` NULL."""
+    in_reach = F.coalesce(F.col("d").between(start_day - max(windows), end_day - 1), F.lit(False))
+    others = partials.where(~in_reach).select(*keys).distinct()
+    return partials.where(in_reach).unionByName(others, allowMissingColumns=True)
+
+
 def history_of_partials(
     partials: DataFrame,
     keys: Sequence[str],

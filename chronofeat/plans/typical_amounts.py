@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chronofeat.functions.parsing import day_number, parse_amount
-from chronofeat.operators.rolling import RollingAggregate, daily_partials, history_of_partials
+from chronofeat.operators.rolling import RollingAggregate, daily_partials, history_of_partials, reached_partials
 from chronofeat.operators.sketches import rolling_distinct, rolling_quantile
 from chronofeat.plans.feature_jobs import FEATURE_END_DATE, RollingFeatureSet, as_date, publish_latest, to_day
 from chronofeat.session import folder_exists, fresh_folder
@@ -80,9 +80,7 @@ class SketchedStore:
         first = parts.agg(F.min("d")).first()[0] if start_date is None else to_day(as_date(start_date))
         if first is None or first > end_day:
             return
-        in_reach = F.col("d").between(first - max(fs.windows), end_day - 1)
-        keys = parts.where(~in_reach).select(*fs.keys).distinct()
-        reached = parts.where(in_reach).unionByName(keys, allowMissingColumns=True)
+        reached = reached_partials(parts, list(fs.keys), fs.windows, first, end_day)
         rows = history_of_partials(reached, list(fs.keys), fs.aggregates, fs.windows, first, end_day, changes_only=False)
         write_history(rows, self.history, list(fs.keys))
         publish_latest(self.spark, self.history, fs)

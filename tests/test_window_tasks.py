@@ -33,3 +33,9 @@ def test_training_rows_are_sized(fixture_raw, expected):
 def test_nightly_runs_are_sized(spark, fixture_raw, expected):
     NightlyStore(spark, fresh_folder(spark, "sized")).refresh(fixture_raw, "2020-07-17")
     assert expected and all(expected)
+
+
+def test_partials_out_of_reach_only_name_their_keys(spark):
+    partials = spark.createDataFrame([("x", 1, 5), ("x", 2, 5), ("y", 98, 7), ("z", 100, 9)], "cpf string, d int, n int")
+    reached = rolling.reached_partials(partials, ["cpf"], [3, 7], 100, 100)
+    assert sorted(map(tuple, reached.collect()), key=str) == [("x", None, None), ("y", 98, 7), ("z", None, None)]
