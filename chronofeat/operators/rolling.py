@@ -44,16 +44,16 @@ ROWS_PER_TASK = 1_500_000
 class MergeableFunction:
     """An aggregate of the caller's own, such as a sketch, whose daily parts can be merged.
 
-    ``of_rows`` aggregates a day's input column to its part, ``merged``
-    aggregates parts to one, and ``value`` turns that into the feature; it has
-    to accept NULL and the part of no rows. Functions with the same ``part``
+    ``of_rows`` aggregates a day's input column to its part, ``merged`` makes
+    one part of two, and ``value`` turns a part into the feature; it has to
+    accept NULL and the part of no rows. Functions with the same ``part``
     share it.
     """
 
     name: str
     part: str
     of_rows: Callable[[Column], Column]
-    merged: Callable[[Column], Column]
+    merged: Callable[[Column, Column], Column]
     value: Callable[[Column], Column]
 
     def __str__(self) -> str:
@@ -114,29 +114,38 @@ def _partial_expr(kind: Kind, column: str | None) -> Column:
 
 
 def _merge_expr(kind: Kind, name: str) -> Column:
-    """Combine partial rows that land on the same day."""
+    """Combine partial rows; those of a caller's own function become a list, see ``_one_part``."""
     if isinstance(kind, MergeableFunction):
-        return kind.merged(F.col(name)).alias(name)
-    return {"count": F.sum, "sum": F.sum, "min": F.min, "max": F.max}[kind](name).alias(name)
+        return F.collect_list(name)
+    return {"count": F.sum, "sum": F.sum, "min": F.min, "max": F.max}[kind](name)
 
 
-def _window_value(agg: RollingAggregate, specs, frame) -> Column:
+def _one_part(kind: Kind, name: str) -> Column:
+    """What ``_merge_expr`` left in ``name``, as one part; NULL for none.
+
+    Most windows hold a single part, which is taken as it is: building a new
+    sketch for each would take most of a run's time.
+    """
+    parts = F.col(name)
+    if not isinstance(kind, MergeableFunction):
+        return parts
+    first = F.get(parts, F.lit(0))
+    merged = F.reduce(F.slice(parts, 2, F.size(parts)), first, kind.merged)
+    return F.when(F.size(parts) > 1, merged).otherwise(first).alias(name)
+
+
+def _window_value(agg: RollingAggregate, days: int) -> Column:
     def part(kind):
-        return _part_name(kind, agg.column)
+        return F.col(f"{_part_name(kind, agg.column)}_{days}")
 
     if isinstance(agg.function, MergeableFunction):
-        value = agg.function.value(agg.function.merged(F.col(part(agg.function))).over(frame))
-    elif agg.function == "count":
-        value = F.coalesce(F.sum(part("count")).over(frame), F.lit(0))
-    elif agg.function == "sum":
-        value = F.coalesce(F.sum(part("sum")).over(frame), F.lit(0))
-    elif agg.function == "min":
-        value = F.min(part("min")).over(frame)
-    elif agg.function == "max":
-        value = F.max(part("max")).over(frame)
+        value = agg.function.value(part(agg.function))
+    elif agg.function in ("count", "sum"):
+        value = F.coalesce(part(agg.function), F.lit(0))
+    elif agg.function in ("min", "max"):
+        value = part(agg.function)
     else:
-        s = F.sum(part("sum")).over(frame)
-        n = F.sum(part("count")).over(frame)
+        s, n = part("sum"), part("count")
         value = F.when(n > 0, s.cast("double") / n.cast("double"))
     if agg.dtype is not None:
         value = value.cast(agg.dtype)
@@ -172,18 +181,25 @@ def _windowed(
     specs,
     expected_rows: int | None = None,
 ) -> DataFrame:
-    """Merge rows per (key, day) and evaluate every window frame at each day."""
-    merged = _by_key(rows, keys, expected_rows).groupBy(*keys, "p").agg(
-        *[_merge_expr(kind, name) for name, (kind, _) in specs.items()],
-        *([F.max("_probe").alias("_probe")] if "_probe" in rows.columns else []),
-    )
+    """One row per (key, day) with every window frame evaluated at that day."""
+    probe = ["_probe"] if "_probe" in rows.columns else []
     order = Window.partitionBy(*keys).orderBy("p")
-    values = []
-    for w in windows:
-        frame = order.rangeBetween(-(w - 1), 0)
-        values += [_window_value(a, specs, frame).alias(a.name(w)) for a in aggs]
-    extra = ["_probe"] if "_probe" in rows.columns else []
-    return merged.select(*keys, "p", *extra, *values)
+    daily = _by_key(rows, keys, expected_rows)
+    if any(isinstance(kind, MergeableFunction) for kind, _ in specs.values()):
+        # Windows list a day's sketches anyway. A day's rows have the same values, so its first one is kept.
+        is_first = F.row_number().over(order) == F.rank().over(order)
+        probe = [F.max(c).over(order.rangeBetween(0, 0)).alias(c) for c in probe]
+    else:
+        is_first = F.lit(True)
+        daily = daily.groupBy(*keys, "p").agg(
+            *[_merge_expr(kind, name).alias(name) for name, (kind, _) in specs.items()], *[F.max(c).alias(c) for c in probe]
+        )
+    frames = {w: order.rangeBetween(-(w - 1), 0) for w in windows}
+    parts = {f"{name}_{w}": (kind, _merge_expr(kind, name).over(frame)) for w, frame in frames.items() for name, (kind, _) in specs.items()}
+    framed = daily.select(*keys, "p", *probe, is_first.alias("_first"), *[part.alias(name) for name, (_, part) in parts.items()])
+    kept = [c for c in framed.columns if c not in parts and c != "_first"]
+    merged = framed.where("_first").select(*kept, *[_one_part(kind, name) for name, (kind, _) in parts.items()])
+    return merged.select(*kept, *[_window_value(a, w).alias(a.name(w)) for w in windows for a in aggs])
 
 
 def daily_partials(

@@ -87,7 +87,7 @@ def rolling_distinct() -> MergeableFunction:
         name="count_distinct",
         part="distinct",
         of_rows=lambda values: F.theta_sketch_agg(values, DISTINCT_LG_ENTRIES),
-        merged=lambda parts: F.theta_union_agg(parts, DISTINCT_LG_ENTRIES),
+        merged=lambda one, other: F.theta_union(one, other, DISTINCT_LG_ENTRIES),
         value=lambda merged: F.coalesce(F.theta_sketch_estimate(merged), F.lit(0)),
     )
 
@@ -103,6 +103,6 @@ def rolling_quantile(name: str, quantile: float, scale: int = 2) -> MergeableFun
         name=name,
         part="quantiles",
         of_rows=lambda values: F.kll_sketch_agg_bigint((values * 10**scale).cast("bigint"), QUANTILE_ENTRIES),
-        merged=lambda parts: F.kll_merge_agg_bigint(parts, QUANTILE_ENTRIES),
+        merged=F.kll_sketch_merge_bigint,
         value=value,
     )

@@ -81,8 +81,11 @@ class SketchedStore:
         if first is None or first > end_day:
             return
         reached = reached_partials(parts, list(fs.keys), fs.windows, first, end_day)
-        rows = history_of_partials(reached, list(fs.keys), fs.aggregates, fs.windows, first, end_day, changes_only=False)
-        write_history(rows, self.history, list(fs.keys))
+        rows = history_of_partials(reached, list(fs.keys), fs.aggregates, fs.windows, first, end_day, changes_only=False).persist()
+        try:  # laying rows out by day reads them twice
+            write_history(rows, self.history, list(fs.keys))
+        finally:
+            rows.unpersist()
         publish_latest(self.spark, self.history, fs)
 
     def daily_run(self, raw: DataFrame, run_date: dt.date | str) -> None:

@@ -3,6 +3,9 @@ import math
 import random
 from collections import defaultdict
 
+from pyspark.sql import functions as F
+
+from chronofeat.operators.rolling import MergeableFunction, RollingAggregate, history_of_partials
 from chronofeat.plans.feature_jobs import to_day
 from chronofeat.plans.typical_amounts import USER_TYPICAL_AMOUNTS, SketchedStore
 from chronofeat.session import fresh_folder
@@ -69,3 +72,16 @@ def test_no_orders(spark):
     store.take_in(raw_frame(spark, [("a", "n/a", "x", None)]))
     store.run("2024-02-10")
     assert store.rows().count() == 0 and store.rows().columns[:2] == ["cpf", "timestamp"]
+
+
+def test_parts_are_merged_only_where_a_window_holds_several(spark):
+    def merged(one, other):
+        return F.when(one + other == 30, F.raise_error(F.lit("merged")).cast("long")).otherwise(one + other)
+
+    total = MergeableFunction("total", "total", of_rows=F.sum, merged=merged, value=lambda part: F.coalesce(part, F.lit(0)))
+    aggs = [RollingAggregate("n", total, "v")]
+    partials = spark.createDataFrame([("x", 1, 10), ("x", 5, 20), ("y", 1, 1), ("y", 1, 2), ("y", 2, 4)], "cpf string, d int, _total_v long")
+    rows = history_of_partials(partials, ["cpf"], aggs, [3], 1, 9).orderBy("cpf", "timestamp").collect()
+    assert [(r["cpf"], r["day"], r["n__total_over_3_days_rolling_windows"]) for r in rows] == [
+        ("x", 2, 0), ("x", 3, 10), ("x", 6, 0), ("x", 7, 20), ("x", 10, 0), ("y", 2, 0), ("y", 3, 3), ("y", 4, 7), ("y", 6, 4), ("y", 7, 0)
+    ]
