@@ -9,10 +9,10 @@ and one that was cut off is passed over.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chronofeat.plans.orders import current_version, newest_of_versions
+from chronofeat.plans.orders import RAW_COLUMNS, newest_of_versions
 from chronofeat.sinks.versions import new_version, newest_version
 
 CURRENT_ORDERS_SCHEMA = (
@@ -28,6 +28,17 @@ def _parts_list(spark: SparkSession, table: str) -> dict[int, tuple[str | None,
     return {row["part"]: (row["folder"], row["parts"], row["delivery"]) for row in rows}
 
 
+def _merged(orders: DataFrame, stored: list[str], part: Column) -> DataFrame:
+    """Raw rows and the stored orders of some folders as one row for each order, with its ``part``.
+
+    Each raw row counts as a version of its own, so all rows move only once, to their part.
+    """
+    versions = orders.select(*RAW_COLUMNS, F.lit(1).cast("long").alias("n_rows"))
+    if stored:
+        versions = versions.unionByName(orders.sparkSession.read.schema(CURRENT_ORDERS_SCHEMA).parquet(*stored))
+    return newest_of_versions(versions.withColumn("part", part).repartition("part"), "part", "order_id")
+
+
 def merge_orders(table: str, deliveries: DataFrame, delivery: int = -1, parts: int = 64) -> None:
     """Merge raw rows into the table: of each order the newest arrival stays, and ``n_rows`` adds up.
 
@@ -43,17 +54,12 @@ def merge_orders(table: str, deliveries: DataFrame, delivery: int = -1, parts: i
         return
     parts = next((n for _, n, _ in known.values()), parts)
     part = F.pmod(F.xxhash64("order_id"), F.lit(parts)).cast("int")
-    incoming = current_version(deliveries).persist()
-    try:
-        touched = {row["part"] for row in incoming.select(part.alias("part")).distinct().collect()}  # at most ``parts``
-        folder = new_version(spark, table)
-        if touched:
-            stored = [known[n][0] for n in touched if n in known and known[n][0]]
-            both = incoming.unionByName(spark.read.schema(CURRENT_ORDERS_SCHEMA).parquet(*stored)) if stored else incoming
-            merged = newest_of_versions(both.withColumn("part", part).repartition("part"), "part", "order_id")
-            merged.write.partitionBy("part").parquet(f"{folder}/orders")
-    finally:
-        incoming.unpersist()
+    orders = deliveries.where(F.col("order_id").isNotNull())
+    touched = {row["part"] for row in orders.select(part.alias("part")).distinct().collect()}  # at most ``parts``
+    folder = new_version(spark, table)
+    if touched:
+        stored = [known[n][0] for n in touched if n in known and known[n][0]]
+        _merged(orders, stored, part).write.partitionBy("part").parquet(f"{folder}/orders")
     places = [
         (n, f"{folder}/orders/part={n}" if n in touched else known.get(n, (None,))[0], parts, max(delivery, done))
         for n in range(parts)

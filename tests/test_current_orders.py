@@ -3,6 +3,7 @@
 import datetime as dt
 import os
 
+from chronofeat.plans import current_orders
 from chronofeat.plans.current_orders import merge_orders, read_orders
 from chronofeat.session import fresh_folder
 from tests.conftest import raw_frame
@@ -36,3 +37,14 @@ def test_a_merge_leaves_other_parts_and_survives_one_that_was_cut_off(spark):
     merge_orders(table, delivered(spark, ("o7", 2)))
     assert len([name for name in os.listdir(f"{table}/version=3/orders") if name.startswith("part=")]) == 1
     assert content(spark, table) == {f"o{n}": ("2.00", 2) if n == 7 else ("1.00", 1) for n in range(50)}
+
+
+def test_a_merge_moves_its_rows_once(spark, monkeypatch):
+    table, made = fresh_folder(spark, "orders"), []
+    newest = current_orders.newest_of_versions
+    monkeypatch.setattr(current_orders, "newest_of_versions", lambda *args: made.append(newest(*args)) or made[-1])
+    merge_orders(table, delivered(spark, ("a", 1), ("b", 1)))
+    merge_orders(table, delivered(spark, ("a", 2), ("a", 3)))
+    assert content(spark, table) == {"a": ("3.00", 3), "b": ("1.00", 1)}
+    plans = [rows._jdf.queryExecution().sparkPlan().toString() for rows in made]
+    assert [plan.count("Exchange") + plan.count("InMemoryTableScan") for plan in plans] == [1, 1]
