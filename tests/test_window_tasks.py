@@ -5,6 +5,7 @@ import pytest
 from chronofeat.operators import rolling
 from chronofeat.plans.feature_jobs import USER_ORDERS, build_history
 from chronofeat.plans.nightly import NightlyStore
+from chronofeat.plans.orders import current_version
 from chronofeat.plans.training import raw_direct_training_set
 from chronofeat.session import fresh_folder
 
@@ -39,3 +40,10 @@ def test_partials_out_of_reach_only_name_their_keys(spark):
     partials = spark.createDataFrame([("x", 1, 5), ("x", 2, 5), ("y", 98, 7), ("z", 100, 9)], "cpf string, d int, n int")
     reached = rolling.reached_partials(partials, ["cpf"], [3, 7], 100, 100)
     assert sorted(map(tuple, reached.collect()), key=str) == [("x", None, None), ("y", 98, 7), ("z", None, None)]
+
+
+def test_versions_are_picked_after_one_move(fixture_raw):
+    plan = current_version(fixture_raw)._jdf.queryExecution().executedPlan().toString()
+    moved = plan.split("Exchange hashpartitioning(order_id")
+    assert len(moved) == 2 and "Aggregate" in moved[0]
+    assert "Sort" not in moved[1] and "Aggregate" not in moved[1]  # a task does not sort its whole part of the input
