@@ -3,11 +3,11 @@ import datetime as dt
 from pyspark.sql import functions as F
 
 from chronofeat.functions.parsing import parse_amount
-from chronofeat.plans.feature_jobs import USER_ORDERS, run_feature_job
+from chronofeat.plans.feature_jobs import USER_ORDER_AMOUNTS, USER_ORDERS, build_history, run_feature_job
 from chronofeat.plans.store_runs import catch_up, late_event_repair, rerun_replace_range
 from chronofeat.plans.training import TRAINING_COLUMNS, write_training_set
 from chronofeat.session import fresh_folder
-from tests.conftest import raw_frame
+from tests.conftest import FIXTURE_ORDERS, raw_frame
 
 
 def rows_by_day(spark, store):
@@ -59,3 +59,20 @@ def test_training_rows_survive_the_export(spark):
     frame = spark.createDataFrame([("a\nb",), ("",), (None,)], "order_id string").select("order_id", *[c.cast("string") for c in columns])
     stored = write_training_set(frame, fresh_folder(spark, "dataset"))
     assert {r["order_id"] for r in stored.collect()} == {"a\nb", "", None}
+
+
+def test_job_without_a_start_reads_the_export_once(spark):
+    """Made up for the test: a repeated order, one after the end, one without a user and one without a usable time."""
+    odd = [FIXTURE_ORDERS[0], ("late", "2020-09-01 10:00:00", "w", None), ("keyless", "2020-05-11 13:00:00", None, None), ("timeless", "n/a", "x", None)]
+    rows, read = raw_frame(spark, [*FIXTURE_ORDERS, *odd]), spark.sparkContext.accumulator(0)
+
+    def counted(row):
+        read.add(1)
+        return row
+
+    store = fresh_folder(spark, "read-once")
+    run_feature_job(spark.createDataFrame(rows.rdd.map(counted), rows.schema), USER_ORDER_AMOUNTS, store, "2020-07-17")
+    assert read.value == len(FIXTURE_ORDERS) + len(odd)
+    want = build_history(rows, USER_ORDER_AMOUNTS, "2020-07-17")
+    assert sorted(map(tuple, spark.read.parquet(store).select(*want.columns).collect()), key=str) == sorted(map(tuple, want.collect()), key=str)
+    assert want.where("cpf = 'w'").count() == 1
