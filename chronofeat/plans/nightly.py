nightly_store_refresh: read a night's arrivals once and the stored history only where it can change

Symptom: The first build compared its history with an empty store and copied it twice more. Each later night went through the whole export three times and read each stored history three times.
Evidence: On sf0.1 the query read 8,272,677 rows in 124 stages for an export of 283,647 rows.
Fix: The first build is written as it is. Later nights keep their arrivals for the run, open only the newest day folders for users without arrivals, and take online states from the rows just built. The list of users with arrivals is stored, so Spark can tell that it is small and need not move the history to find their rows.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 2238 -> 1282 s, shuffle 6.73 -> 2.33 GB, spill 0.00 -> 0.00 GB, read 8.87 -> 4.93 GB, longest task 12 -> 13 s, peak JVM execution memory of a task 537 -> 503 MB; at 6 GB of input CPU 10684 -> 5713 s, shuffle 46.12 -> 14.12 GB, spill 7.09 -> 5.24 GB, read 53.35 -> 29.78 GB, longest task 52 -> 27 s, peak JVM execution memory of a task 2517 -> 1611 MB; with hot keys, at 1 GB of input CPU 2166 -> 1286 s, shuffle 5.88 -> 2.03 GB, spill 0.00 -> 0.00 GB, read 8.25 -> 4.68 GB, longest task 16 -> 12 s, peak JVM execution memory of a task 537 -> 503 MB.

@@ -17,12 +17,12 @@ from pyspark.sql import functions as F
 
 from chronofeat.functions.parsing import day_number, day_start, parse_utc_timestamp
 from chronofeat.operators.rolling import daily_partials, history_of_partials
-from chronofeat.plans.feature_jobs import USER_CHARGEBACKS, USER_ORDERS, RollingFeatureSet, as_date, latest_state, to_day
+from chronofeat.plans.feature_jobs import USER_CHARGEBACKS, USER_ORDERS, RollingFeatureSet, as_date, from_day, latest_state, to_day
 from chronofeat.plans.store_runs import history_diff
-from chronofeat.session import settled
-from chronofeat.sinks.history_writer import replace_days
+from chronofeat.session import folder_exists, settled
+from chronofeat.sinks.history_writer import replace_days, write_history
 from chronofeat.sinks.online import publish_online_view, read_online_table, write_online_table
-from chronofeat.sources.history import PARTITION_COLUMNS
+from chronofeat.sources.history import PARTITION_COLUMNS, partition_range_filter
 
 FEATURE_SETS = (USER_ORDERS, USER_CHARGEBACKS)
 EVENTS = "_count__rows"
@@ -59,12 +59,18 @@ class NightlyStore:
         repeated for the same date replaces its own arrivals and, if these are the
         same, changes nothing. Unused rows go to ``quarantine``.
         """
-        day = to_day(as_date(run_date))
-        unused_rows(arrivals).write.mode("overwrite").parquet(f"{self.root}/quarantine/run={day}")
-        for fs in self.feature_sets:
-            taken = daily_partials(fs.events(arrivals), list(fs.keys), fs.time_col, fs.aggregates)
-            taken.write.mode("overwrite").parquet(f"{self.root}/{fs.name}/events/run={day}")
-            self._correct(fs, day)
+        day, quarantine = to_day(as_date(run_date)), f"{self.root}/quarantine"
+        # A night's rows are few, but picking them can take a pass over the whole export. The first run takes all rows.
+        kept = arrivals.persist() if folder_exists(self.spark, quarantine) else None
+        try:
+            unused_rows(arrivals).write.mode("overwrite").parquet(f"{quarantine}/run={day}")
+            for fs in self.feature_sets:
+                taken = daily_partials(fs.events(arrivals), list(fs.keys), fs.time_col, fs.aggregates)
+                taken.write.mode("overwrite").parquet(f"{self.root}/{fs.name}/events/run={day}")
+                self._correct(fs, day)
+        finally:
+            if kept is not None:
+                kept.unpersist()
 
     def _correct(self, fs: RollingFeatureSet, day: int) -> None:
         keys, events = list(fs.keys), self._events(fs).where(F.col("run") <= day)
@@ -74,34 +80,47 @@ class NightlyStore:
         ).first()
         if first is None or first > day:
             return
-        # An event before all others moves the start, at which every user has a row.
-        touched = (events if first != before else events.where(is_new)).select(*keys).distinct()
 
         def states(parts: DataFrame, start: int) -> DataFrame:
             in_reach = F.when(F.col("d").between(start - max(fs.windows), day - 1), F.col("d"))
             parts = parts.drop("run").withColumn("d", in_reach)
             return history_of_partials(parts, keys, fs.aggregates, fs.windows, start, day, expected_rows=rows)
 
+        if before is None:  # nothing to compare with
+            built = settled(states(events, first), f"{fs.name}_built")
+            write_history(built, self.history_path(fs), keys)
+            self._upsert(fs, latest_state(built, fs), built)
+            return
+        # An event before all others moves the start, at which every user has a row.
+        # Stored, so that Spark knows how few users they are and need not move the history to find their rows.
+        touched = settled((events if first != before else events.where(is_new)).select(*keys).distinct(), f"{fs.name}_touched")
         corrected = states(events.join(touched, keys, "left_semi"), first)
         last_run = day - 1 if last_run is None else last_run
         opened = F.col("timestamp") > day_start(F.lit(last_run))  # midnights since the last run
-        others = states(events, last_run).where(opened).join(touched, keys, "left_anti")
+        # Events that left all windows before could only add a row at the last run's midnight.
+        recent = events.where(F.col("d").between(last_run - max(fs.windows), day - 1))
+        others = states(recent, last_run).where(opened).join(touched, keys, "left_anti")
         new = settled(corrected.unionByName(others), f"{fs.name}_corrected")
-        held = self.spark.read.schema(new.schema).parquet(self.history_path(fs)) if before is not None else new.limit(0)
-        old = held.join(touched, keys, "left_semi").unionByName(held.where(opened).join(touched, keys, "left_anti"))
+        held = self.spark.read.schema(new.schema).parquet(self.history_path(fs))
+        reopened = held.where(partition_range_filter(from_day(last_run + 1), dt.date.max) & opened)
+        old = held.join(touched, keys, "left_semi").unionByName(reopened.join(touched, keys, "left_anti"))
         changes = settled(history_diff(old, new), f"{fs.name}_changes")
-        days = [dt.date(*row) for row in changes.select(*PARTITION_COLUMNS).distinct().collect()]  # one row for each day
+        undone = F.max((F.col("change") == "removed") & opened)
+        found = changes.groupBy(*PARTITION_COLUMNS).agg(undone.alias("undone")).collect()  # one row for each day
+        days = [dt.date(*row[:3]) for row in found]
         if not days:
             return
         dates = F.make_date(*PARTITION_COLUMNS).isin(days)
         kept = held.where(dates & ~opened).join(touched, keys, "left_anti")
         replace_days(settled(new.where(dates).unionByName(kept), f"{fs.name}_days"), self.history_path(fs), days, keys)
-        self._upsert(fs, changes.select(*keys).distinct())
+        # The new rows hold every changed user's newest one, unless a repeated run took that back.
+        history = self.spark.read.parquet(self.history_path(fs)) if any(row["undone"] for row in found) else new
+        changed = changes.select(*keys).distinct()
+        self._upsert(fs, latest_state(history.join(changed, keys, "left_semi"), fs), changed)
 
-    def _upsert(self, fs: RollingFeatureSet, changed: DataFrame) -> None:
-        """Replace the online states of the changed users."""
+    def _upsert(self, fs: RollingFeatureSet, newest: DataFrame, changed: DataFrame) -> None:
+        """Replace the online states of the changed users by their ``newest`` ones."""
         keys = list(fs.keys)
-        newest = latest_state(self.spark.read.parquet(self.history_path(fs)).join(changed, keys, "left_semi"), fs)
         served = read_online_table(self.spark, self.online_path(fs))
         if served is not None:
             newest = newest.unionByName(served.join(changed, keys, "left_anti"))

@@ -2,7 +2,7 @@ import datetime as dt
 import os
 import random
 
-from chronofeat.plans.feature_jobs import USER_CHARGEBACKS, USER_ORDERS, build_history
+from chronofeat.plans.feature_jobs import USER_CHARGEBACKS, USER_ORDERS, build_history, latest_state
 from chronofeat.plans.nightly import NightlyStore, received_between
 from chronofeat.session import fresh_folder
 from tests.conftest import raw_frame
@@ -53,3 +53,27 @@ def test_store_equals_the_jobs_after_each_night(spark):
         before = night
     quarantined = spark.read.parquet(f"{store.root}/quarantine").select("reason").collect()
     assert sorted(r["reason"] for r in quarantined) == ["missing_order_id", "no_usable_time"]
+
+
+def test_later_nights_read_their_rows_once_and_can_be_taken_back(spark):
+    """Made up for the test: the second night is repeated without the order of user b."""
+    stamp, night = dt.datetime(2024, 1, 10, 9), dt.date(2024, 1, 21)
+    first = [("o1", f"{stamp}", "a", None, "1.00", stamp), ("o2", f"{stamp}", "b", None, "1.00", stamp)]
+    later = [(f"n{n}", "2024-01-20 08:00:00", user, None, "1.00", dt.datetime(2024, 1, 20, 9)) for n, user in enumerate("abb")]
+    store, read = NightlyStore(spark, fresh_folder(spark, "repeated"), (USER_ORDERS,)), spark.sparkContext.accumulator(0)
+
+    def counted(row):
+        read.add(1)
+        return row
+
+    store.refresh(raw_frame(spark, first), dt.date(2024, 1, 20))
+    arrivals = raw_frame(spark, later)
+    store.refresh(spark.createDataFrame(arrivals.rdd.map(counted), arrivals.schema), night)
+    assert read.value == len(later)
+    for rows in (later, later[:1]):
+        store.refresh(raw_frame(spark, rows), night)
+        want = build_history(raw_frame(spark, first + rows), USER_ORDERS, night)
+        got = spark.read.parquet(store.history_path(USER_ORDERS)).select(*want.columns)
+        assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.collect()))
+        served = spark.table("online_feature_store__user_orders")
+        assert sorted(map(tuple, served.collect())) == sorted(map(tuple, latest_state(want, USER_ORDERS).collect()))
